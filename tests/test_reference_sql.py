@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from credence.plans import jobs, reference_sql, reference_sql_names
+from credence.plans import jobs, reference_sql, reference_sql_names, reports
 from tests.conftest import compare_with_sql, table_folder
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
@@ -14,5 +14,6 @@ SCALES = ["sf0.001", "sf0.01", "odd"]
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_job_matches_reference_sql(spark, name, scale):
     folder = table_folder(scale)
-    df = getattr(jobs, f"run_{name}")(spark, folder)
+    job = getattr(jobs, f"run_{name}", None) or getattr(reports, f"run_{name}")
+    df = job(spark, folder)
     compare_with_sql(df, reference_sql(name), folder)
