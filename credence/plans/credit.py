@@ -259,6 +259,14 @@ def encode_categories(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return encode(df, vocabulary, CATEGORICAL_COLUMNS, drop_inputs=True)
 
 
+def features_from_rollups(
+    application: DataFrame, rollups: list[DataFrame], vocabulary: DataFrame, strict: bool = False
+) -> DataFrame:
+    """Feature rows of ``application`` rows given the five client rollups (in order)."""
+    joined = attach(application, rollups, CLIENT_KEY)
+    return ratio_features(time_features(encode_categories(joined, vocabulary)), strict=strict)
+
+
 def feature_table(
     tables: dict[str, DataFrame], vocabulary: DataFrame | None = None, strict: bool = False
 ) -> DataFrame:
@@ -269,8 +277,7 @@ def feature_table(
     """
     if vocabulary is None:
         vocabulary = fit_category_vocabulary(tables["application"])
-    joined = client_feature_join(tables)
-    return ratio_features(time_features(encode_categories(joined, vocabulary)), strict=strict)
+    return features_from_rollups(tables["application"], client_rollups(tables), vocabulary, strict)
 
 
 def feature_columns(application_columns: list[str], rollup_columns: list[str]) -> list[str]:
