@@ -1,50 +1,48 @@
 """Column profiles, approximate quantiles and approximate distinct counts.
 
-Each profile is a single aggregation over the table: every column's measures
-are computed in the same pass, partially per partition and merged after one
-small shuffle, and the one wide result row is then turned into one row per
-column.  Quantiles use Spark's mergeable percentile sketch and distinct counts
-HyperLogLog++, so neither sorts nor deduplicates the data.
+Each profile is a single aggregation over the table in long form: the
+columns are unpivoted into (column, value) cells inside the scan's stage and
+grouped by column, so every partition keeps one partial aggregate per column
+and the shuffle carries a few rows per partition.  Quantiles use Spark's
+mergeable percentile sketch and distinct counts HyperLogLog++, so neither
+sorts nor deduplicates the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _rows_from_wide(wide: DataFrame, entries: list[Column]) -> DataFrame:
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(position, column_name, value) for every cell of ``columns``, values as doubles.
+
+    An ``unpivot`` runs as an in-stage expand: nothing is materialised, and the
+    aggregations below keep one partial entry per column in each partition.
+    """
+    positions = {c: i + 1 for i, c in enumerate(columns)}
+    doubles = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    long = doubles.unpivot([], list(columns), "column_name", "value")
+    position = F.create_map(*[F.lit(x) for c, i in positions.items() for x in (c, i)])
+    return long.withColumn("position", F.element_at(position, F.col("column_name")).cast("int"))
 
 
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """position, column_name, non_null_count, null_count, min_value, max_value, mean_value."""
     columns = list(columns or df.columns)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(columns):
-        value = F.col(c).cast("double")
-        aggs += [
-            F.count(value).alias(f"n{i}"),
-            F.min(value).alias(f"lo{i}"),
-            F.max(value).alias(f"hi{i}"),
-            F.avg(value).alias(f"mean{i}"),
-        ]
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(i + 1).alias("position"),
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").alias("non_null_count"),
-            (F.col("__rows") - F.col(f"n{i}")).alias("null_count"),
-            F.col(f"lo{i}").alias("min_value"),
-            F.col(f"hi{i}").alias("max_value"),
-            F.col(f"mean{i}").alias("mean_value"),
+    return (
+        _long(df, columns)
+        .groupBy("position", "column_name")
+        .agg(
+            F.count("value").alias("non_null_count"),
+            (F.count(F.lit(1)) - F.count("value")).alias("null_count"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean_value"),
         )
-        for i, c in enumerate(columns)
-    ]
-    return _rows_from_wide(wide, entries)
+    )
 
 
 def approx_quantiles(
@@ -58,23 +56,17 @@ def approx_quantiles(
     The rank error is at most n / ``accuracy``; the value is NULL for a column
     without values.
     """
-    qs = F.array(*[F.lit(float(q)) for q in probabilities])
-    wide = df.agg(
-        *[
-            F.percentile_approx(F.col(c).cast("double"), qs, accuracy).alias(f"p{i}")
-            for i, c in enumerate(columns)
-        ]
+    qs = [float(q) for q in probabilities]
+    sketches = (
+        _long(df, columns)
+        .groupBy("column_name")
+        .agg(F.percentile_approx("value", F.array(*[F.lit(q) for q in qs]), accuracy).alias("values"))
     )
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.lit(float(q)).alias("q"),
-            F.col(f"p{i}")[j].alias("value"),
-        )
-        for i, c in enumerate(columns)
-        for j, q in enumerate(probabilities)
-    ]
-    return _rows_from_wide(wide, entries)
+    return sketches.select(
+        "column_name",
+        F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("i", "q"),
+        "values",
+    ).select("column_name", "q", F.col("values")[F.col("i")].alias("value"))
 
 
 def approx_distinct(df: DataFrame, column: str, relative_sd: float = 0.01) -> DataFrame:

@@ -137,7 +137,7 @@ def run_encoder_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def run_categorical_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """The ten category columns as indices from vocabularies fitted on the same rows."""
     application = load_table(spark, folder, "application")
-    vocabulary = credit.fit_category_vocabulary(application).cache()
+    vocabulary = credit.fit_category_vocabulary(application)
     encoded = credit.encode_categories(application, vocabulary)
     return encoded.select(
         credit.CLIENT_KEY, *[credit.index_column_name(c) for c in credit.CATEGORICAL_COLUMNS]
@@ -165,6 +165,5 @@ def run_ratio_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     tables = _tables(spark, folder)
-    vocabulary = credit.fit_category_vocabulary(tables["application"]).cache()
-    return credit.feature_table(tables, vocabulary)
+    return credit.feature_table(tables)
 
