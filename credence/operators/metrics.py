@@ -28,6 +28,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from credence.session import checkpoint_root
+
 POSITIVE = 1
 NEGATIVE = 0
 
@@ -172,8 +174,14 @@ def score_metrics(
     threshold: float = 0.5,
     buckets: int = 1024,
 ) -> DataFrame:
-    """One row: accuracy, roc_auc, tn, fp, fn, tp, all from one per-score aggregate of the rows."""
-    counts = per_score_counts(scored, label, score).cache()
+    """One row: accuracy, roc_auc, tn, fp, fn, tp, all from one per-score aggregate of the rows.
+
+    The per-score aggregate is checkpointed to the shared checkpoint folder: it
+    is read three times (cut points, ranks, confusion cells), and the scoring
+    lineage behind it is not recomputed or kept.
+    """
+    checkpoint_root(scored.sparkSession)
+    counts = per_score_counts(scored, label, score).checkpoint(eager=True)
     confusion = _confusion_from_counts(counts, threshold).withColumn("__one", F.lit(1))
     auc = exact_roc_auc_from_counts(counts, buckets).withColumn("__one", F.lit(1))
     return confusion.join(auc, "__one").select(

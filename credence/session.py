@@ -14,10 +14,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that keep plans adaptive at any size: AQE re-plans joins from
-# runtime sizes, coalesces small shuffle partitions and splits skewed ones.
+# runtime sizes, coalesces shuffle partitions to the advisory size (not to the
+# core count, which only adds tiny tasks) and splits skewed ones.
 SCALE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
