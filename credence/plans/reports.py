@@ -214,3 +214,39 @@ def run_approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     features = run_feature_table(spark, folder)
     columns = [c for c in features.columns if c not in (credit.CLIENT_KEY, credit.LABEL)]
     return profile.approx_quantiles(features, columns)
+
+
+def utilization_band(utilization: Column) -> Column:
+    """A readable band of a client's highest card utilization (balance over limit)."""
+    return (
+        F.when(utilization.isNull(), F.lit("no usable card limit"))
+        .when(utilization < 0.3, F.lit("under 30%"))
+        .when(utilization < 0.7, F.lit("30% to 70%"))
+        .when(utilization <= 1.0, F.lit("70% to 100%"))
+        .otherwise(F.lit("over the limit"))
+    )
+
+
+def run_default_rate_by_utilization_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Default rate of applicants by the highest card utilization they reached in any card-month."""
+    t = load_catalog(spark, folder, ("application", "credit_card_balance"))
+    cards = credit.credit_card_rollup(t["credit_card_balance"]).select("SK_ID_CURR", "cc_max_utilization")
+    applicants = t["application"].select("SK_ID_CURR", "TARGET").join(cards, "SK_ID_CURR", "left")
+    banded = applicants.withColumn("utilization_band", utilization_band(F.col("cc_max_utilization")))
+    return _default_rates(banded, "utilization_band")
+
+
+def run_instalment_lateness_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per 30-day period of the due date: payment records, unpaid, late, and the mean delay."""
+    payments = credit.with_payment_behaviour(load_table(spark, folder, "installments_payments"))
+    month = F.floor(F.col("DAYS_INSTALMENT") / 30).cast("int")
+    return (
+        payments.where(F.col("DAYS_INSTALMENT").isNotNull())
+        .groupBy(month.alias("instalment_month"))
+        .agg(
+            F.count(F.lit(1)).alias("payment_records"),
+            F.count_if(F.col("DAYS_ENTRY_PAYMENT").isNull()).alias("unpaid_records"),
+            F.count_if(F.col("payment_delay_days") > 0).alias("late_records"),
+            F.avg("payment_delay_days").alias("mean_delay_days"),
+        )
+    )
