@@ -11,7 +11,9 @@ rows into the partition ``batch_id=<id>`` of a Parquet table, replacing that
 partition if the batch is replayed after a failure, so every batch lands
 exactly once.  Offsets and state live in the checkpoint folder; a restarted
 query resumes where it stopped, neither losing nor recounting rows.  The
-current result is the latest row of every key across the log.
+current result is the latest row of every key across the log; ``compact_log``
+folds the log into a base table so that reads only scan the base and the
+batches after it.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from credence.plans import credit
+from credence.session import list_files, path_exists
 from credence.sources.contracts import (
     BUREAU_BALANCE,
     CREDIT_CARD_BALANCE,
@@ -144,9 +147,55 @@ def latest_per_key(log: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return latest.select(F.col(key), *[F.col(f"__row.{c}").alias(c) for c in values])
 
 
-def current_rollup(spark: SparkSession, rollup: StreamingRollup, log_dir: str) -> DataFrame:
+def _latest_base(spark: SparkSession, base_dir: str | None) -> tuple[str, int] | None:
+    """The newest complete compacted base under ``base_dir``: (path, last batch it covers)."""
+    if not base_dir:
+        return None
+    done = [
+        name for name in list_files(spark, base_dir)
+        if name.startswith("upto=") and path_exists(spark, f"{base_dir}/{name}/_SUCCESS")
+    ]
+    if not done:
+        return None
+    upto = max(int(name.split("=", 1)[1]) for name in done)
+    return f"{base_dir}/upto={upto}", upto
+
+
+def read_log(spark: SparkSession, log_dir: str, columns: list[str], base_dir: str | None = None) -> DataFrame:
+    """The update log as rows with ``batch_id``: the newest compacted base plus later batches only."""
+    log = spark.read.parquet(log_dir).select(*columns, BATCH_COLUMN)
+    base = _latest_base(spark, base_dir)
+    if base is None:
+        return log
+    path, upto = base
+    later = log.where(F.col(BATCH_COLUMN) > upto)  # partition pruning: older batches are not read
+    return spark.read.parquet(path).select(*columns, BATCH_COLUMN).unionByName(later)
+
+
+def compact_log(spark: SparkSession, rollup: StreamingRollup, log_dir: str, base_dir: str) -> int:
+    """Write the latest row of every key up to the newest batch into a new base; returns that batch.
+
+    Reads of the current result then scan that base and the batches after it,
+    so their cost stops growing with the number of micro-batches.  The new base
+    goes to its own folder and is complete only with its commit marker; older
+    bases and log partitions are left in place.
+    """
+    log = read_log(spark, log_dir, rollup.columns, base_dir)
+    upto = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    if upto is None:
+        return -1
+    latest = latest_per_key(log.where(F.col(BATCH_COLUMN) <= upto), rollup.key, rollup.columns)
+    latest.withColumn(BATCH_COLUMN, F.lit(int(upto)).cast("bigint")).write.mode("overwrite").parquet(
+        f"{base_dir}/upto={int(upto)}"
+    )
+    return int(upto)
+
+
+def current_rollup(
+    spark: SparkSession, rollup: StreamingRollup, log_dir: str, base_dir: str | None = None
+) -> DataFrame:
     """The rollup as of the last committed micro-batch."""
-    return latest_per_key(spark.read.parquet(log_dir), rollup.key, rollup.columns)
+    return latest_per_key(read_log(spark, log_dir, rollup.columns, base_dir), rollup.key, rollup.columns)
 
 
 def run_to_completion(query: StreamingQuery) -> None:

@@ -11,7 +11,14 @@ from credence.plans import credit
 from credence.sources.catalog import read_table
 from credence.sources.contracts import INSTALLMENTS_PAYMENTS
 from credence.streaming import ingest
-from credence.streaming.rollups import ROLLUPS, current_rollup, run_to_completion, start_rollup, write_batch
+from credence.streaming.rollups import (
+    ROLLUPS,
+    compact_log,
+    current_rollup,
+    run_to_completion,
+    start_rollup,
+    write_batch,
+)
 from tests.conftest import assert_same_rows, table_folder
 
 
@@ -40,10 +47,13 @@ def test_streaming_rollup_resumes_without_loss_or_double_counting(spark):
         _land(wave, f"{work}/landing")
         run_to_completion(start_rollup(spark, rollup, f"{work}/landing", f"{work}/log",
                                        f"{work}/checkpoint", max_files_per_trigger=1))
-    streamed = current_rollup(spark, rollup, f"{work}/log")
+        if wave:
+            compact_log(spark, rollup, f"{work}/log", f"{work}/base")
     batch = credit.installment_rollup(payments)
-    assert streamed.columns == batch.columns
-    assert_same_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()], batch.columns)
+    for base in (None, f"{work}/base"):  # with and without the compacted base
+        streamed = current_rollup(spark, rollup, f"{work}/log", base)
+        assert streamed.columns == batch.columns
+        assert_same_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()], batch.columns)
 
 
 def test_replayed_batch_replaces_its_own_output(spark):
