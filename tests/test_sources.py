@@ -104,6 +104,7 @@ def test_csv_load_checks_header_before_values(spark):
 
 def test_csv_scan_infers_types(spark):
     folder = scratch()
+    # a made-up extract: one column of each inferred kind, and one always empty
     with open(f"{folder}/x.csv", "w") as out:
         out.write("small,big,real,text,empty\n1,3000000000,1.5,a,\n2,4,2.0,b,\n")
     report = {r["column_name"]: (r["inferred_type"], r["non_null_count"])
