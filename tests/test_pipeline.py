@@ -61,6 +61,11 @@ def test_diff_reports_added_removed_and_changed_columns(spark):
     assert got == {2: ("changed", ["x"]), 4: ("added", [])}
     got = {r["k"]: r["change"] for r in diff_by_key(new, old, "k").collect()}
     assert got == {2: "changed", 4: "removed"}
+    # the last bit of a sum is not a change; a real difference is
+    a = spark.createDataFrame([(1, 0.1 + 0.2), (2, 1.0), (3, float("nan"))], "k bigint, x double")
+    b = spark.createDataFrame([(1, 0.3), (2, 1.0 + 1e-9), (3, float("nan"))], "k bigint, x double")
+    assert {r["k"] for r in diff_by_key(a, b, "k").collect()} == {2}
+    assert {r["k"] for r in diff_by_key(a, b, "k", rel_tol=0).collect()} == {1, 2}
 
 
 def test_quality_checks_on_odd_rows(spark):
