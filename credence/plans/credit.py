@@ -68,8 +68,8 @@ def bureau_balance_measures() -> dict[str, Column]:
     }
 
 
-def bureau_measures() -> dict[str, Column]:
-    """Per client, over bureau credits carrying their monthly rollup."""
+def bureau_row_measures() -> dict[str, Column]:
+    """Per client, over bureau credit rows: exposure, overdue amounts and status counts."""
     return {
         "bureau_sum_credit": F.sum("AMT_CREDIT_SUM"),
         "bureau_sum_debt": F.sum("AMT_CREDIT_SUM_DEBT"),
@@ -81,6 +81,12 @@ def bureau_measures() -> dict[str, Column]:
         "bureau_active_count": _count_equal("CREDIT_ACTIVE", "Active"),
         "bureau_bad_debt_count": _count_equal("CREDIT_ACTIVE", "Bad debt"),
         "bureau_closed_count": _count_equal("CREDIT_ACTIVE", "Closed"),
+    }
+
+
+def bureau_month_measures() -> dict[str, Column]:
+    """Per client, over its credits' monthly rollups (one per bureau row)."""
+    return {
         "bureau_bb_total_months": F.sum("bb_months_count"),
         "bureau_bb_dpd_count": F.sum("bb_dpd_count"),
         "bureau_bb_severe_dpd_count": F.sum("bb_severe_dpd_count"),
@@ -88,6 +94,11 @@ def bureau_measures() -> dict[str, Column]:
     }
 
 
+def bureau_measures() -> dict[str, Column]:
+    """Per client, over bureau credits carrying their monthly rollup."""
+    return {**bureau_row_measures(), **bureau_month_measures()}
+
+
 def previous_application_measures() -> dict[str, Column]:
     return {
         "prev_app_total_count": F.count("SK_ID_PREV"),

@@ -1,12 +1,15 @@
 """Keep every applicant's joined row of history rollups current while all seven tables stream in.
 
-Four client rollups and the per-credit bureau months rollup run as streaming
-aggregations (``credence.streaming.rollups``).  Application and bureau rows
-are appended, exactly once, to stored tables partitioned by micro-batch: the
-bureau's client measures depend on both bureau rows and credit rollups, so
-they are aggregated when the current view is read, from the stored bureau rows
-and the current credit rollup.  Each stream keeps its own checkpoint, so any
-of them can stop and resume without loss or double counting.
+Four client rollups, the bureau's row measures per client and the per-credit
+bureau months rollup run as streaming aggregations
+(``credence.streaming.rollups``).  Applications, and the (client, credit) keys
+of bureau rows, are appended exactly once to stored tables partitioned by
+micro-batch.  The bureau's four month measures depend on both streams (a
+credit's months count once per bureau row of the credit), so they are
+aggregated when the view is read, from the stored keys and the current credit
+rollup: two key columns, not the bureau table.  Each stream keeps its own
+checkpoint, so any of them can stop and resume without loss or double
+counting.
 
 ``current_client_features`` reads the latest state of everything: one row per
 stored application with all 46 rollup columns, exactly as the batch client
@@ -54,6 +57,12 @@ class StreamLayout:
     def checkpoint(self, table: str) -> str:
         return f"{self.root}/checkpoints/{table}"
 
+    def bureau_keys(self) -> str:
+        return f"{self.root}/store/bureau_keys"
+
+    def bureau_clients(self) -> str:
+        return f"{self.root}/store/bureau_clients"
+
 
 def start_append(
     spark: SparkSession,
@@ -62,9 +71,12 @@ def start_append(
     store_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    columns: list[str] | None = None,
 ) -> StreamingQuery:
-    """Append landed rows to a stored table, one replaceable partition per micro-batch."""
+    """Append landed rows (or just ``columns``) to a stored table, one replaceable partition per micro-batch."""
     rows = read_stream(spark, landing_dir, contract)
+    if columns:
+        rows = rows.select(*columns)
     writer = (
         rows.writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(lambda batch, batch_id: write_batch(batch, store_dir, batch_id))
@@ -77,12 +89,15 @@ def start_append(
 def start_client_feature_streams(
     spark: SparkSession, layout: StreamLayout, available_now: bool = True
 ) -> list[StreamingQuery]:
-    """Start the seven streams (two appends, five rollups); returns their queries."""
+    """Start the eight streams (two appends, six rollups); returns their queries."""
     queries = [
         start_append(spark, APPLICATION, layout.landing("application"), layout.store("application"),
                      layout.checkpoint("application"), available_now),
-        start_append(spark, BUREAU, layout.landing("bureau"), layout.store("bureau"),
-                     layout.checkpoint("bureau"), available_now),
+        start_append(spark, BUREAU, layout.landing("bureau"), layout.bureau_keys(),
+                     layout.checkpoint("bureau_keys"), available_now,
+                     columns=[credit.CLIENT_KEY, credit.CREDIT_KEY]),
+        start_rollup(spark, ROLLUPS["bureau_client_rollup"], layout.landing("bureau"),
+                     layout.bureau_clients(), layout.checkpoint("bureau_clients"), available_now),
         start_rollup(spark, ROLLUPS["bureau_balance_rollup"], layout.landing("bureau_balance"),
                      layout.store("bureau_balance"), layout.checkpoint("bureau_balance"), available_now),
     ]
@@ -101,11 +116,13 @@ def _stored(spark: SparkSession, path: str, table: str) -> DataFrame:
 def current_client_features(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """One row per arrived application: its columns and the current 46 rollup columns."""
     applications = _stored(spark, layout.store("application"), "application")
-    bureau = _stored(spark, layout.store("bureau"), "bureau")
+    keys = spark.read.parquet(layout.bureau_keys()).select(credit.CLIENT_KEY, credit.CREDIT_KEY)
     credit_months = current_rollup(spark, ROLLUPS["bureau_balance_rollup"], layout.store("bureau_balance"))
-    bureau_client = credit.rollup(
-        credit.attach(bureau, [credit_months], credit.CREDIT_KEY), credit.CLIENT_KEY, credit.bureau_measures()
+    month_measures = credit.rollup(
+        credit.attach(keys, [credit_months], credit.CREDIT_KEY), credit.CLIENT_KEY, credit.bureau_month_measures()
     )
+    row_measures = current_rollup(spark, ROLLUPS["bureau_client_rollup"], layout.bureau_clients())
+    bureau_client = credit.attach(row_measures, [month_measures], credit.CLIENT_KEY)
     others = [
         current_rollup(spark, ROLLUPS[name], layout.store(table))
         for table, name in CLIENT_STREAM_ROLLUPS.items()

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from credence.plans import credit
 from credence.session import list_files, path_exists
 from credence.sources.contracts import (
+    BUREAU,
     BUREAU_BALANCE,
     CREDIT_CARD_BALANCE,
     INSTALLMENTS_PAYMENTS,
@@ -67,6 +68,9 @@ ROLLUPS: dict[str, StreamingRollup] = {
         StreamingRollup(
             "bureau_balance_rollup", BUREAU_BALANCE, credit.CREDIT_KEY, credit.bureau_balance_measures
         ),
+        StreamingRollup(
+            "bureau_client_rollup", BUREAU, credit.CLIENT_KEY, credit.bureau_row_measures
+        ),
         StreamingRollup(
             "previous_application_rollup",
             PREVIOUS_APPLICATION,
