@@ -116,26 +116,64 @@ def _auc_value(numerator: Column, pos: Column, neg: Column) -> Column:
     )
 
 
-def exact_roc_auc_from_counts(counts: DataFrame, buckets: int = 1024, accuracy: int = 10000) -> DataFrame:
-    """One row ``roc_auc`` from per-score counts (see the module notes); NULL if a class is absent."""
-    ranked = counts.where(F.col("score").isNotNull() & ((F.col("pos") > 0) | (F.col("neg") > 0)))
-    cuts = _cut_points(ranked, "score", buckets, accuracy)
-    bucketed = _bucketize(ranked.withColumn("score", F.col("score").cast("double")), "score", cuts, "__bucket")
-    within = _auc_from_ordered_groups(bucketed, "score", "__bucket")
+def _ranked_counts(counts: DataFrame, buckets: int, accuracy: int) -> DataFrame:
+    """Per-score counts with the negatives below each score: ``__neg_lower`` + ``__neg_below``.
+
+    Rows with a NULL score keep zero for both (they take no part in the AUC).
+    """
+    valid = counts.where(F.col("score").isNotNull()).withColumn("score", F.col("score").cast("double"))
+    cuts = _cut_points(valid, "score", buckets, accuracy)
+    within = _auc_from_ordered_groups(_bucketize(valid, "score", cuts, "__bucket"), "score", "__bucket")
     bucket_totals = within.groupBy("__bucket").agg(F.sum("neg").alias("__bucket_neg"))
     lower = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # At most ``buckets`` rows: one ordered window over them is a bounded, single-task step.
     offsets = bucket_totals.select(
         "__bucket",
         F.coalesce(F.sum("__bucket_neg").over(lower), F.lit(0).cast("bigint")).alias("__neg_lower"),
     )
-    joined = within.join(F.broadcast(offsets), "__bucket")
+    columns = ["score", "rows", "pos", "neg", "__neg_lower", "__neg_below"]
+    ranked = within.join(F.broadcast(offsets), "__bucket").select(*columns)
+    unscored = counts.where(F.col("score").isNull()).select(
+        F.col("score").cast("double").alias("score"),
+        "rows",
+        "pos",
+        "neg",
+        F.lit(0).cast("bigint").alias("__neg_lower"),
+        F.lit(0).cast("bigint").alias("__neg_below"),
+    )
+    return ranked.unionByName(unscored)
+
+
+def _summary(counts: DataFrame, threshold: float, buckets: int, accuracy: int = 10000) -> DataFrame:
+    """One row with accuracy, roc_auc, tn, fp, fn, tp: a single aggregate over the ranked counts."""
+    ranked = _ranked_counts(counts, buckets, accuracy)
+    scored = F.col("score").isNotNull()
+    high = F.coalesce(F.col("score") > threshold, F.lit(False))
+    zero = F.lit(0).cast("bigint")
     term = F.col("pos") * (F.lit(2) * (F.col("__neg_lower") + F.col("__neg_below")) + F.col("neg"))
-    totals = joined.agg(
-        F.sum(term.cast("decimal(38,0)")).alias("__num"),
-        F.sum("pos").alias("__pos"),
-        F.sum("neg").alias("__neg"),
+    totals = ranked.agg(
+        F.sum(F.when(scored, term).cast("decimal(38,0)")).alias("__num"),
+        F.sum(F.when(scored, F.col("pos"))).alias("__pos"),
+        F.sum(F.when(scored, F.col("neg"))).alias("__neg"),
+        F.coalesce(F.sum("rows"), zero).alias("__rows"),
+        F.coalesce(F.sum(F.when(~high, F.col("neg"))), zero).alias("tn"),
+        F.coalesce(F.sum(F.when(high, F.col("neg"))), zero).alias("fp"),
+        F.coalesce(F.sum(F.when(~high, F.col("pos"))), zero).alias("fn"),
+        F.coalesce(F.sum(F.when(high, F.col("pos"))), zero).alias("tp"),
+    )
+    return totals.select(
+        F.when(F.col("__rows") > 0, (F.col("tn") + F.col("tp")) / F.col("__rows")).alias("accuracy"),
+        _auc_value(F.col("__num"), F.col("__pos"), F.col("__neg")).alias("roc_auc"),
+        "tn",
+        "fp",
+        "fn",
+        "tp",
     )
-    return totals.select(_auc_value(F.col("__num"), F.col("__pos"), F.col("__neg")).alias("roc_auc"))
+
+
+def exact_roc_auc_from_counts(counts: DataFrame, buckets: int = 1024, accuracy: int = 10000) -> DataFrame:
+    """One row ``roc_auc`` from per-score counts (see the module notes); NULL if a class is absent."""
+    return _summary(counts, 0.5, buckets, accuracy).select("roc_auc")
 
 
 def exact_roc_auc(scored: DataFrame, label: str = "label", score: str = "score", buckets: int = 1024) -> DataFrame:
@@ -177,18 +215,9 @@ def score_metrics(
     """One row: accuracy, roc_auc, tn, fp, fn, tp, all from one per-score aggregate of the rows.
 
     The per-score aggregate is checkpointed to the shared checkpoint folder: it
-    is read three times (cut points, ranks, confusion cells), and the scoring
-    lineage behind it is not recomputed or kept.
+    is read twice (cut points, then ranks and cells in one final aggregate), and
+    the scoring lineage behind it is neither recomputed nor kept.
     """
     checkpoint_root(scored.sparkSession)
     counts = per_score_counts(scored, label, score).checkpoint(eager=True)
-    confusion = _confusion_from_counts(counts, threshold).withColumn("__one", F.lit(1))
-    auc = exact_roc_auc_from_counts(counts, buckets).withColumn("__one", F.lit(1))
-    return confusion.join(auc, "__one").select(
-        F.col("accuracy"),
-        F.col("roc_auc"),
-        F.col("tn"),
-        F.col("fp"),
-        F.col("fn"),
-        F.col("tp"),
-    )
+    return _summary(counts, threshold, buckets)

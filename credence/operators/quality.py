@@ -74,25 +74,29 @@ def heaviest_keys(df: DataFrame, key: str, k: int = 10) -> DataFrame:
 
     The per-key counts are combined map-side, the top ``k`` is taken with a
     distributed ordered limit (each partition keeps its own top ``k``), and the
-    table total comes from the same per-key counts.
+    table total travels as one extra row beside them, so the share needs no
+    join: the windows below see at most ``k + 1`` rows.
     """
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
     top = (
         per_key.where(F.col(key).isNotNull())
         .orderBy(F.col("row_count").desc(), F.col(key).asc())
         .limit(k)
+        .withColumn("__is_total", F.lit(False))
+    )
+    total = per_key.agg(F.sum("row_count").alias("row_count")).select(
+        F.lit(None).cast(df.schema[key].dataType).alias(key), "row_count", F.lit(True).alias("__is_total")
+    )
+    everything = Window.partitionBy(F.lit(0))
+    with_total = top.unionByName(total).withColumn(
+        "__total", F.max(F.when(F.col("__is_total"), F.col("row_count"))).over(everything)
     )
-    total = per_key.agg(F.sum("row_count").alias("__total")).withColumn("__one", F.lit(1))
     order = Window.orderBy(F.col("row_count").desc(), F.col(key).asc())
-    return (
-        top.withColumn("__one", F.lit(1))
-        .join(total, "__one")
-        .select(
-            F.row_number().over(order).cast("int").alias("rank"),
-            F.col(key),
-            F.col("row_count"),
-            (F.col("row_count") / F.col("__total")).alias("share"),
-        )
+    return with_total.where(~F.col("__is_total")).select(
+        F.row_number().over(order).cast("int").alias("rank"),
+        F.col(key),
+        F.col("row_count"),
+        (F.col("row_count") / F.col("__total")).alias("share"),
     )
 
 

@@ -107,3 +107,19 @@ def test_small_fit_scores_probabilities(spark):
     scored = model.score(fitted, features)
     assert scored.count() == features.count()
     assert scored.where("score < 0 OR score > 1 OR score IS NULL").count() == 0
+
+
+def test_metric_and_skew_plans_have_no_cross_joins(spark):
+    from credence.operators import metrics
+
+    scored = spark.range(0, 500).select(
+        (F.col("id") % 2).cast("int").alias("label"), ((F.col("id") * 7) % 13 / 13.0).alias("score")
+    )
+    plans = [
+        metrics.score_metrics(scored),
+        metrics.binned_roc_auc(scored),
+        quality.heaviest_keys(spark.range(0, 100).select((F.col("id") % 7).alias("k")), "k", 3),
+    ]
+    for df in plans:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
