@@ -93,6 +93,9 @@ def _cut_points(values: DataFrame, column: str, pieces: int, accuracy: int) -> l
 
 
 def _bucketize(df: DataFrame, column: str, cuts: list[float], output: str) -> DataFrame:
+    """Bucket index of ``column`` between consecutive cut points (one bucket without cuts)."""
+    if not cuts:
+        return df.withColumn(output, F.lit(0.0))
     splits = [float("-inf")] + cuts + [float("inf")]
     return Bucketizer(splits=splits, inputCol=column, outputCol=output).transform(df)
 
