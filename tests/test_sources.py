@@ -157,3 +157,17 @@ def test_invalid_input_writes_nothing(spark):
 def test_application_contract_has_35_columns():
     assert len(APPLICATION) == 35
     assert [len(c) for c in CONTRACTS.values()] == [35, 17, 3, 19, 8, 8, 16]
+
+
+def test_scoring_jobs_share_the_stored_fit(spark):
+    from credence.plans import model
+
+    root, folder = scratch(), table_folder("sf0.001")
+    params = model.BoostingParams(rounds=3)
+    built = pipeline.build_feature_snapshot(spark, folder, root, "2024-03-01")
+    first = pipeline.fitted_classifier(spark, built, params)
+    reused = pipeline.build_feature_snapshot(spark, folder, root, "2024-03-01")
+    again = pipeline.fitted_classifier(spark, reused, params)
+    assert reused.reused and again.getNumTrees == first.getNumTrees == 3
+    scores = [sorted(r["score"] for r in model.score(m, reused.features).collect()) for m in (first, again)]
+    assert scores[0] == scores[1]
