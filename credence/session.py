@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that keep plans adaptive at any size: AQE re-plans joins from
 # runtime sizes, coalesces shuffle partitions to the advisory size (not to the
@@ -47,14 +47,14 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, streaming progress and staged tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset, a
-    local-mode session gets a new private folder (and the setting is filled
-    in); a cluster session raises, because a machine-local folder would not
-    survive the loss of an executor.
+    Reads ``spark.checkpoint.dir`` from the session, or the folder already set
+    on the Spark context.  When neither is set, a local-mode session gets a new
+    private folder, kept on the context for later calls; a cluster session
+    raises, because a machine-local folder would not survive the loss of an
+    executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
@@ -62,9 +62,9 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "(HDFS, S3, ...) so that lost executors can be recovered"
             )
         root = tempfile.mkdtemp(prefix="credence-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -73,6 +73,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet under the shared checkpoint root and read back.
+
+    Cuts the lineage: what follows reads the committed files, so a lost
+    executor never recomputes ``df``, and several readers share one run of it.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its own file system (HDFS, S3, local...)."""
     jvm = spark.sparkContext._jvm
@@ -101,6 +112,7 @@ __all__ = [
     "build_session",
     "checkpoint_root",
     "new_work_dir",
+    "staged",
     "path_exists",
     "list_files",
     "local_path",
