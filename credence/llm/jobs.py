@@ -5,11 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credence.llm import exact_dedup, mixing, simhash
+from credence.llm import exact_dedup, mixing, packing, simhash, substring_dedup, toxicity
 from credence.llm.text import word_count
 from credence.sources.catalog import read_table
 
 
+def run_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents packed into sequences of at most 2048 tokens, with a checksum of their ids."""
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), length=2048)
+    return pieces.select(
+        "doc_id",
+        "start",
+        (F.length("ids") / 4).cast("bigint").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document: shingles of 4 words, up to 4 differing bits."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=4, radius=4)
@@ -24,3 +38,19 @@ def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def run_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents repeat another one's text, and which row of each group stays."""
     return exact_dedup.find_copies(read_table(spark, folder, "documents"))
+
+
+def run_toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the ids is held out of the fit."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    machine = toxicity.fit_on(docs.filter(~held_out), read_table(spark, folder, "labels"))
+    return toxicity.score(docs, machine).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of 35 words that stand elsewhere too, and what is left."""
+    kept = substring_dedup.remove_repeats(read_table(spark, folder, "documents"), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
