@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credence.llm import exact_dedup, mixing, packing, simhash, substring_dedup, toxicity
+from credence.llm import exact_dedup, language_model, mixing, packing, simhash, substring_dedup, surrogates, toxicity
 from credence.llm.text import word_count
 from credence.sources.catalog import read_table
 
 
+def run_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document under a hidden Markov model; a tenth of the ids is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return language_model.score_texts(read_table(spark, folder, "documents"), held_out)
+
+
 def run_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents packed into sequences of at most 2048 tokens, with a checksum of their ids."""
     pieces = packing.pack_documents(read_table(spark, folder, "documents"), length=2048)
@@ -29,6 +37,11 @@ def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=4, radius=4)
 
 
+def run_surrogates(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """Every document with its personal data replaced; without a ``key``, surrogates change from run to run."""
+    return surrogates.replace_checked(read_table(spark, folder, "documents"), key or secrets.token_bytes(32))
+
+
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document: sources weigh 3, 1, 2 in turn and fill 150% of the corpus."""
     docs = read_table(spark, folder, "documents")
@@ -44,7 +57,7 @@ def run_toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document; a fifth of the ids is held out of the fit."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    machine = toxicity.fit_on(docs.filter(~held_out), read_table(spark, folder, "labels"))
+    machine = toxicity.fit_on(docs, read_table(spark, folder, "labels").filter(~held_out))
     return toxicity.score(docs, machine).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -90,7 +90,7 @@ def repeat_sketch(docs: DataFrame, window: int) -> np.ndarray:
             if len(hashes) >= window:
                 found.append(anchors(hashes, window)[1])
         cells, counts = np.unique(np.concatenate(_cells(np.concatenate(found))), return_counts=True)
-        return {"cell": cells.astype(np.int64), "n": np.minimum(counts, 2).astype(np.int64)}
+        return {"cell": cells, "n": np.minimum(counts, 2)}
 
     counters = map_batches(docs.select("text"), step, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
     return merged_bitmap(counters.filter("n > 1"), ROW_BITS + 1)
@@ -131,7 +131,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
             "first": flat[0],
             "second": flat[1].astype(np.uint32).view(np.int32),
             "key": flat[2],
-            "start": flat[3].astype(np.int32),
+            "start": flat[3],
         }
 
     alone = (
@@ -161,8 +161,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
             texts.append(b" ".join([words[i] for i in np.flatnonzero(~covered)]) if len(starts) else b" ".join(words))
             counts.append(len(words))
             gone.append(int(covered.sum()))
-        text = pa.array(texts, pa.binary()).cast(pa.string())
-        return {"doc_id": batch["doc_id"], "text": text, "n_words": counts, "n_removed": gone}
+        return {"doc_id": batch["doc_id"], "text": texts, "n_words": counts, "n_removed": gone}
 
     return map_batches(
         keyed.join(alone, "key", "left").select("doc_id", "text", "alone"),

@@ -9,12 +9,12 @@ only A-Z are lowered), so tasks work on bytes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import cache
 
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -29,20 +29,17 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
 
 
-def map_batches(
-    df: DataFrame, step: Callable[[pa.RecordBatch], dict[str, object]], schema: str
-) -> DataFrame:
-    """Apply ``step`` to each Arrow batch; it returns the output columns by name."""
+def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], dict[str, object]], schema: str) -> DataFrame:
+    """Apply ``step`` to each Arrow batch; it returns the columns of ``schema`` by name, as arrays or lists."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def column(values: object, kind: pa.DataType) -> pa.Array:
+        return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(step(batch))
+                found = step(batch)
+                yield pa.RecordBatch.from_arrays([column(found[f.name], f.type) for f in fields], schema=fields)
 
     return df.mapInArrow(run, schema)
-
-
-@cache
-def shipped(name: str) -> str:
-    """Where this executor holds the file that the driver shipped under ``name``."""
-    return SparkFiles.get(name)
