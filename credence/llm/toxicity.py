@@ -102,21 +102,25 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, rank: int = 8, rounds: int =
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> FactorizationMachine:
-    """Fit on the labelled documents among ``docs``: all, or ``sample`` of them in the order of a hash of doc_id."""
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").dropna(), "doc_id")
+    """Fit on the documents of all ``labels`` (doc_id, toxic), or of ``sample`` of them in the order of a hash of doc_id.
+
+    The sample is drawn before the texts are read; being bounded, it is sent to
+    the documents, which are not shuffled.
+    """
+    drawn = labels.select("doc_id", "toxic", F.xxhash64("doc_id").alias("draw")).dropna().orderBy("draw").limit(sample)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     rows = (
         map_batches(
-            labelled.select(F.xxhash64("doc_id").alias("draw"), "toxic", "text"),
+            labelled.select("draw", "toxic", "text"),
             lambda batch: {
                 "draw": batch["draw"],
-                "toxic": batch["toxic"].cast(pa.int32()),
+                "toxic": batch["toxic"],
                 "terms": [terms(text).tobytes() for text in as_bytes(batch["text"])],
             },
             "draw bigint, toxic int, terms binary",
         )
-        .orderBy("draw")
-        .limit(sample)
         .toPandas()
+        .sort_values("draw")
     )
     return fit([np.frombuffer(x, np.uint32) for x in rows.terms], rows.toxic.to_numpy(np.float64))
 
