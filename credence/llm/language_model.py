@@ -21,6 +21,7 @@ from itertools import repeat
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -171,6 +172,15 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("word", "class").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int = CARRIED) -> pd.DataFrame:
+    """The words above a count that at most ``most`` words reach, the most frequent first."""
+    size = F.floor(F.log2("n") * 8).cast("int")  # a few hundred sizes at any scale
+    words = counts.groupBy(size.alias("size")).count().toPandas().sort_values("size", ascending=False)
+    fits = words["size"][words["count"].cumsum() <= most]
+    least = int(fits.min()) if len(fits) else 1 << 30
+    return counts.filter(size >= least).toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Train on the documents that are not ``held_out`` and score all of them.
 
@@ -182,7 +192,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint"), "text", held_out.alias("held_out"))
     counts = staged(word_counts(docs.filter("not held_out")), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    carried = counts.orderBy(F.desc("n"), "word").limit(CARRIED).toPandas()
+    carried = frequent_words(counts)
     own = carried.word[carried.word != ""].head(OWN)
 
     # Within a class, a word's probability is its smoothed share of the class; own symbols need none.
