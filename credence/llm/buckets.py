@@ -1,11 +1,12 @@
 """Link near items that share a bucket, without listing the pairs of a bucket.
 
 Candidate searches put items into buckets; items in one bucket may be near.
-Here every bucket yields a spanning forest of its near items: at most one link
-per item, whatever the size of the bucket.  A task reads its buckets one after
-another from sorted rows and holds one of them at a time.  A bucket too large
-for that is dealt out again in blocks, each pair of blocks to its own task, so
-no bucket is cut short and none has to fit one task.
+Small buckets are compared pair by pair, many buckets at once.  A larger bucket
+yields a spanning forest of its near items: at most one link per item, whatever
+its size.  A task reads its buckets one after another from sorted rows and
+holds a bounded number of them.  A bucket too large for that is dealt out again
+in blocks, each pair of blocks to its own task, so no bucket is cut short and
+none has to fit one task.
 """
 
 from __future__ import annotations
@@ -19,93 +20,91 @@ from pyspark.sql import functions as F
 
 from credence.session import staged
 
-#: Finds, among the rows of a bucket, those near one row: (rows, index of the row, indices to compare) -> mask.
-Near = Callable[[dict[str, np.ndarray], int, np.ndarray], np.ndarray]
+#: Tells which pairs of rows are near: (columns, row numbers, row numbers) -> mask.
+Near = Callable[[dict[str, np.ndarray], np.ndarray, np.ndarray], np.ndarray]
+#: Buckets up to this size are compared pair by pair.
+SMALL = 8
 
 
-def spanning_links(rows: dict[str, np.ndarray], near: Near) -> Iterator[tuple[int, int]]:
-    """Links (index, index) that connect exactly what the near pairs of these rows connect.
+def spanning_links(columns: dict[str, np.ndarray], rows: np.ndarray, near: Near) -> Iterator[tuple[int, int]]:
+    """Links (row, row) that connect exactly what the near pairs among ``rows`` connect.
 
     Breadth-first search in which a found row is never compared again: a dense
     bucket costs a few comparisons per row.
     """
-    rest = np.arange(len(rows["item"]))
-    while len(rest) > 1:
-        front, rest = [rest[0]], rest[1:]
-        while front and len(rest):
+    while len(rows) > 1:
+        front, rows = [rows[0]], rows[1:]
+        while front and len(rows):
             at = front.pop()
-            hit = near(rows, at, rest)
-            found = rest[hit]
-            rest = rest[~hit]
-            for other in found:
-                yield at, other
-            front.extend(found)
+            hit = near(columns, np.full(len(rows), at), rows)
+            yield from ((at, other) for other in rows[hit])
+            front.extend(rows[hit])
+            rows = rows[~hit]
+
+
+def linked(table: pa.Table, near: Near) -> dict[str, np.ndarray]:
+    """Links between the items of whole buckets in ``table``, which is sorted by bucket."""
+    columns = {name: table[name].to_numpy() for name in table.column_names}
+    bucket = columns["bucket"]
+    starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
+    sizes = np.diff(np.r_[starts, len(bucket)])
+    pairs = [np.zeros((0, 2), np.int64)]
+    for size in range(2, SMALL + 1):
+        first, second = np.triu_indices(size, 1)
+        some = starts[sizes == size][:, None]
+        pairs.append(np.stack([(some + first).ravel(), (some + second).ravel()], axis=1))
+    a, b = np.concatenate(pairs).T
+    differ = columns["item"][a] != columns["item"][b]
+    a, b = a[differ], b[differ]
+    hit = near(columns, a, b) if len(a) else np.zeros(0, bool)
+    links = [np.stack([a[hit], b[hit]], axis=1)]
+    for start, size in zip(starts[sizes > SMALL], sizes[sizes > SMALL], strict=True):
+        _, once = np.unique(columns["item"][start : start + size], return_index=True)
+        links.append(np.array([*spanning_links(columns, start + once, near)], np.int64).reshape(-1, 2))
+    found = columns["item"][np.concatenate(links)]
+    return {"a": found[:, 0], "b": found[:, 1]}
 
 
 def _bucket_links(batches: Iterator[pa.RecordBatch], near: Near, most: int | None) -> Iterator[pa.RecordBatch]:
-    """Links of each bucket of rows sorted by bucket; rows of buckets over ``most`` rows come back unlinked."""
-    held: pa.Table | None = None
-    returned = None  # the bucket that is being returned because it is too large
-
-    def put_back(table: pa.Table) -> pa.RecordBatch:
-        empty = pa.nulls(len(table), pa.int64())
-        rows = table.append_column("a", empty).append_column("b", empty).combine_chunks()
-        return rows.to_batches()[0]
-
-    def linked(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        columns = {name: table[name].to_numpy(zero_copy_only=False) for name in table.column_names}
-        bucket, item = columns["bucket"], columns["item"]
-        starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
-        sizes = np.diff(np.r_[starts, len(bucket)])
-        a, b = [], []
-        for start, size in zip(starts[sizes > 1], sizes[sizes > 1], strict=True):
-            rows = {name: values[start : start + size] for name, values in columns.items()}
-            for x, y in spanning_links(rows, near):
-                a.append(rows["item"][x])
-                b.append(rows["item"][y])
-        if a:
-            out = pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-            keep = {n: pa.nulls(len(a), table.schema.field(n).type) for n in table.column_names}
-            yield pa.table(keep | {"a": out["a"], "b": out["b"]}).combine_chunks().to_batches()[0]
-        del item
+    """Links of each bucket of rows sorted by bucket; the rows of buckets over ``most`` rows come back unlinked."""
+    schema, held, returning = None, None, None
+
+    def out(table: pa.Table | None, links: dict[str, np.ndarray] | None = None) -> Iterator[pa.RecordBatch]:
+        number = len(table) if links is None else len(links["a"])
+        links = links or dict.fromkeys("ab", pa.nulls(number, pa.int64()))
+        columns = {f.name: pa.nulls(number, f.type) if table is None else table[f.name] for f in schema}
+        yield from pa.table(columns | links).combine_chunks().to_batches()
+
+    def whole(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Link complete buckets, but return those that are too large."""
+        _, which, sizes = np.unique(table["bucket"].to_numpy(), return_inverse=True, return_counts=True)
+        large = sizes[which] > (most or len(table))
+        if large.any():
+            yield from out(table.filter(pa.array(large)))
+            table = table.filter(pa.array(~large))
+        if len(table):
+            yield from out(None, linked(table.combine_chunks(), near))
 
     for batch in batches:
-        if not batch.num_rows:
+        schema, table = batch.schema, pa.Table.from_batches([batch])
+        if returning is not None:
+            same = int((table["bucket"].to_numpy() == returning).sum())
+            yield from out(table.slice(0, same))
+            table = table.slice(same)
+        if not len(table):
             continue
-        table = pa.Table.from_batches([batch])
-        table = table if held is None else pa.concat_tables([held, table]).combine_chunks()
+        returning = None
+        table = table if held is None else pa.concat_tables([held, table])
         bucket = table["bucket"].to_numpy()
-        if returned is not None:
-            more = int(np.searchsorted(bucket != returned, True)) if bucket[-1] != returned else len(bucket)
-            if more:
-                yield put_back(table.slice(0, more))
-            table, bucket = table.slice(more), bucket[more:]
-            held = None
-            if not len(bucket):
-                continue
-            returned = None
-        last = int(np.flatnonzero(bucket != bucket[-1])[-1]) + 1 if bucket[0] != bucket[-1] else 0
+        last = len(bucket) - int((bucket == bucket[-1]).sum())
         if last:
-            yield from _sized(table.slice(0, last), most, linked, put_back)
+            yield from whole(table.slice(0, last))
         held = table.slice(last)
         if most is not None and len(held) > most:
-            yield put_back(held)
-            returned, held = bucket[-1], None
+            yield from out(held)
+            returning, held = bucket[-1], None
     if held is not None:
-        yield from _sized(held, most, linked, put_back)
-
-
-def _sized(table: pa.Table, most: int | None, linked, put_back) -> Iterator[pa.RecordBatch]:
-    """Link the buckets of up to ``most`` rows and put the others back."""
-    if most is not None and len(table) > most:
-        bucket = table["bucket"].to_numpy()
-        _, which, sizes = np.unique(bucket, return_inverse=True, return_counts=True)
-        large = sizes[which] > most
-        if large.any():
-            yield put_back(table.filter(pa.array(large)))
-            table = table.filter(pa.array(~large)).combine_chunks()
-    if len(table):
-        yield from linked(table)
+        yield from whole(held)
 
 
 def near_links(members: DataFrame, near: Near, most: int = 4096) -> DataFrame:
@@ -118,14 +117,14 @@ def near_links(members: DataFrame, near: Near, most: int = 4096) -> DataFrame:
     columns = members.columns
     schema = ", ".join(f"`{name}` {kind}" for name, kind in members.dtypes) + ", a bigint, b bigint"
 
-    def linked(rows: DataFrame, bound: int | None) -> DataFrame:
+    def by_bucket(rows: DataFrame, bound: int | None) -> DataFrame:
         return (
             rows.repartition("bucket")
             .sortWithinPartitions("bucket")
             .mapInArrow(lambda batches: _bucket_links(batches, near, bound), schema)
         )
 
-    first = staged(linked(members, most), "bucket-links")
+    first = staged(by_bucket(members, most), "bucket-links")
     large = first.filter("a IS NULL").select(columns)
     # Each block of a large bucket meets every other block in a bucket of their own.
     blocks = F.ceil(F.count("*") / F.lit(most / 2)).cast("int")
@@ -137,5 +136,5 @@ def near_links(members: DataFrame, near: Near, most: int = 4096) -> DataFrame:
         .withColumn("bucket", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
         .select(columns)
     )
-    links = first.filter("a IS NOT NULL").select("a", "b").union(linked(dealt, None).select("a", "b"))
-    return links.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = first.filter("a IS NOT NULL").select("a", "b").union(by_bucket(dealt, None).select("a", "b"))
+    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -82,5 +82,5 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents whose text also stands under a larger doc_id (doc_id must be unique)."""
-    dropped = find_copies(docs).filter("not kept").select("doc_id")
+    dropped = staged(find_copies(docs).filter("not kept").select("doc_id"), "copies")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

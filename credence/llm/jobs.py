@@ -7,7 +7,18 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credence.llm import exact_dedup, language_model, mixing, packing, simhash, substring_dedup, surrogates, toxicity
+from credence.llm import (
+    exact_dedup,
+    language_model,
+    line_dedup,
+    mixing,
+    neighbours,
+    packing,
+    simhash,
+    substring_dedup,
+    surrogates,
+    toxicity,
+)
 from credence.llm.text import word_count
 from credence.sources.catalog import read_table
 
@@ -48,6 +59,11 @@ def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.take_words(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
 
 
+def run_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors by inner product of every twentieth vector."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
 def run_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents repeat another one's text, and which row of each group stays."""
     return exact_dedup.find_copies(read_table(spark, folder, "documents"))
@@ -67,3 +83,9 @@ def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in passages of 35 words that stand elsewhere too, and what is left."""
     kept = substring_dedup.remove_repeats(read_table(spark, folder, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def run_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line up to two edits, and how many those were."""
+    kept = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"), edits=2)
+    return kept.select("doc_id", "text", "removed_lines")

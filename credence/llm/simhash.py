@@ -73,8 +73,8 @@ def near_fingerprints(prints: DataFrame, radius: int = 4) -> DataFrame:
         F.explode(F.array(*kept)).alias("bucket"), "item"
     )
 
-    def near(rows: dict[str, np.ndarray], at: int, others: np.ndarray) -> np.ndarray:
-        return np.bitwise_count(rows["item"][others].view(np.uint64) ^ rows["item"].view(np.uint64)[at]) <= radius
+    def near(columns: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((columns["item"][a] ^ columns["item"][b]).view(np.uint64)) <= radius
 
     return near_links(members, near)
 
@@ -103,5 +103,5 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id."""
     groups = near_duplicates(docs, shingle, radius)
-    dropped = groups.filter("component_id <> doc_id").select("doc_id")
+    dropped = staged(groups.filter("component_id <> doc_id").select("doc_id"), "near-duplicates")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
