@@ -103,6 +103,11 @@ def within_edits(a: list[bytes], b: list[bytes], edits: int) -> np.ndarray:
     return near
 
 
+def letters(line: bytes) -> np.ndarray:
+    """How often each byte occurs, bytes that are equal modulo 64 taken together."""
+    return np.bincount(np.frombuffer(line, np.uint8) & 63, minlength=64).astype(np.int32)
+
+
 def _lines(text: bytes) -> list[tuple[int, bytes]]:
     """Place and content of the lines that are long enough to be compared."""
     return [(at, line) for at, line in enumerate(text.split(b"\n")) if len(line) >= LEAST]
@@ -157,7 +162,13 @@ def line_links(docs: DataFrame, edits: int) -> DataFrame:
         }
 
     def near(columns: dict[str, np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return within_edits(columns["line"][a].tolist(), columns["line"][b].tolist(), edits)
+        if "letters" not in columns:
+            columns["letters"] = np.array([letters(line) for line in columns["line"]])
+        # An edit changes at most two letter counts by one, which rules out most pairs at once.
+        near = np.abs(columns["letters"][a] - columns["letters"][b]).sum(axis=1) <= 2 * edits
+        some = np.flatnonzero(near)
+        near[some] = within_edits(columns["line"][a[some]].tolist(), columns["line"][b[some]].tolist(), edits)
+        return near
 
     return near_links(map_batches(docs.select("text"), shared_rows, "bucket bigint, item bigint, line binary"), near)
 
