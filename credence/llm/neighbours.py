@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Projected dimensions, vectors in a leaf, and the chance that a neighbour at the current bound is still found.
-DIMENSIONS, LEAF, SURE = 8, 128, 0.98
+DIMENSIONS, LEAF, SURE = 8, 128, 0.95
 
 
 def chi_square(share: float, freedom: int) -> float:
@@ -66,6 +66,10 @@ class ProjectedTree:
         while done < len(order) and apart[order[done]] <= limit:
             rows = np.concatenate([np.arange(*self.leaves[leaf]) for leaf in order[done : done + step]])
             rows = rows[self.ids[rows] != query_id]
+            rough = self.vectors[rows] @ query
+            if len(rows) > k:  # sums in one fixed order, for exact ties, are only needed near the top
+                least = np.partition(rough, len(rows) - k)[len(rows) - k]
+                rows = rows[rough >= least - 1e-9 * (abs(least) + 1)]
             ids = np.concatenate([ids, self.ids[rows]])
             scores = np.concatenate([scores, (self.vectors[rows] * query).sum(axis=1)])
             best = np.lexsort((ids, -scores))[:k]
@@ -107,7 +111,7 @@ def _searched(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBa
             )
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, block: int = 1 << 15) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, block: int = 1 << 14) -> DataFrame:
     """For each query the ``k`` vectors with the largest inner product found, itself left out.
 
     ``vectors``: vec_id and embedding, all of one dimension; ``is_query`` marks
