@@ -65,9 +65,10 @@ class FactorizationMachine:
 
 def screened(texts: list[np.ndarray], toxic: np.ndarray, deviations: float = 5.0) -> np.ndarray:
     """Terms whose share of toxic texts differs from the overall share by so many standard deviations."""
-    known, at = np.unique(np.concatenate(texts), return_inverse=True)
-    seen = np.bincount(at)
-    bad = np.bincount(at, np.repeat(toxic, [len(text) for text in texts]))
+    known, seen = np.unique(np.concatenate(texts), return_counts=True)
+    found, times = np.unique(np.concatenate([text for text, y in zip(texts, toxic, strict=True) if y]), return_counts=True)
+    bad = np.zeros(len(known))
+    bad[np.searchsorted(known, found)] = times
     share = toxic.mean()
     return known[np.abs(bad - seen * share) >= deviations * np.sqrt(seen * share * (1 - share) + 1)]
 
@@ -80,10 +81,8 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, rank: int = 8, rounds: int =
     machine = FactorizationMachine(known, float(np.log(share / (1 - share))), np.zeros(len(known)), start)
     if not len(known):
         return machine
-    of = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
-    flat = np.concatenate(texts)
-    at = np.searchsorted(known, flat).clip(max=len(known) - 1)
-    of, at = of[known[at] == flat], at[known[at] == flat]
+    texts = [np.searchsorted(known, text[np.isin(text, known)]) for text in texts]
+    of, at = np.repeat(np.arange(len(texts)), [len(text) for text in texts]), np.concatenate(texts)
     paces = [np.zeros(()), np.zeros(len(known)), np.zeros((len(known), rank))]
     for _ in range(rounds):
         margin, sums = machine._sum(of, at, len(texts))
@@ -119,10 +118,11 @@ def fit_on(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Factoriz
             },
             "draw bigint, toxic int, terms binary",
         )
-        .toPandas()
-        .sort_values("draw")
+        .toArrow()
+        .sort_by("draw")
     )
-    return fit([np.frombuffer(x, np.uint32) for x in rows.terms], rows.toxic.to_numpy(np.float64))
+    texts = [np.frombuffer(found.as_buffer(), np.uint32) for found in rows["terms"]]
+    return fit(texts, rows["toxic"].to_numpy().astype(np.float64))
 
 
 def score(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
