@@ -4,7 +4,7 @@ Both versions have one row per key, so a full outer join on the key cannot fan
 out; it shuffles each side once by key.  Values compare null-safely (NULL
 equals NULL, NULL differs from any value), column by column.  Non-floating
 columns compare exactly.  Floating columns compare to a relative tolerance of
-``rel_tol`` (default 1e-12): Spark merges partial sums in the order shuffle
+``rel_tol`` (default 1e-14, some 50 units in the last place): Spark merges partial sums in the order shuffle
 blocks arrive, so two builds of the same rows can differ in the last bit of a
 mean, and that is not a change.
 """
@@ -20,12 +20,13 @@ def _differs(old: Column, new: Column, floating: bool, rel_tol: float) -> Column
     if not floating or rel_tol <= 0:
         return ~old.eqNullSafe(new)
     both_nan = F.isnan(old) & F.isnan(new)
-    close = F.abs(old - new) <= F.lit(rel_tol) * F.greatest(F.abs(old), F.abs(new))
+    largest = F.greatest(F.abs(old), F.abs(new))  # NaN and infinity are near nothing but themselves
+    close = (largest < float("inf")) & (F.abs(old - new) <= F.lit(rel_tol) * largest)
     same = (old.isNull() & new.isNull()) | both_nan | F.coalesce(old.eqNullSafe(new) | close, F.lit(False))
     return ~same
 
 
-def diff_by_key(old: DataFrame, new: DataFrame, key: str, rel_tol: float = 1e-12) -> DataFrame:
+def diff_by_key(old: DataFrame, new: DataFrame, key: str, rel_tol: float = 1e-14) -> DataFrame:
     """key, change ('added', 'removed', 'changed') and changed_columns (table order).
 
     Keys whose rows are identical in both versions get no row; changed_columns

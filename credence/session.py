@@ -102,6 +102,23 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
+def file_states(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, length and modification time of each file at or below ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    states = []
+    while found.hasNext():
+        status = found.next()
+        states.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(states)
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath).close()
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used by Python."""
     return path[len("file:"):] if path.startswith("file:") else path
@@ -115,5 +132,7 @@ __all__ = [
     "staged",
     "path_exists",
     "list_files",
+    "file_states",
+    "create_marker",
     "local_path",
 ]

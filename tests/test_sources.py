@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from credence.operators.diff import diff_by_key
 from credence.plans import credit, pipeline
 from credence.sources import csv, snapshots
 from credence.sources.catalog import CatalogLoadError, load_catalog, read_table
@@ -124,14 +125,37 @@ def test_snapshot_is_reused_the_same_day_and_rebuilt_the_next(spark):
     assert forced.features.count() == 65
 
 
-def test_partial_snapshot_is_rebuilt(spark):
+def test_stopped_builds_are_never_read(spark):
+    """Both tables of a stopped build may be whole: without the marker written last it does not count."""
     root, folder = scratch(), table_folder("sf0.001")
-    path = snapshots.features_path(root, "2024-03-01")
-    spark.range(3).write.parquet(path)
-    os.remove(os.path.join(path, "_SUCCESS"))
+    stopped = snapshots.day_folder(root, "2024-03-01")
+    spark.range(3).write.parquet(f"{stopped}/run-0/vocabulary")
+    spark.range(3).write.parquet(f"{stopped}/run-0/features")
     snap = pipeline.build_feature_snapshot(spark, folder, root, "2024-03-01")
     assert not snap.reused and snap.features.count() == 65
-    assert snapshots.snapshot_complete(spark, root, "2024-03-01")
+    spark.range(3).write.parquet(f"{stopped}/run-9/vocabulary")  # a forced rebuild stopped between its tables
+    again = pipeline.build_feature_snapshot(spark, folder, root, "2024-03-01")
+    assert again.reused and again.path == snap.path and again.features.count() == 65
+
+
+def test_jobs_follow_tables_that_change_in_place(spark):
+    folder = scratch()
+    for name in TABLES:
+        read_table(spark, table_folder("sf0.001"), name).write.parquet(f"{folder}/{name}.parquet")
+    root = pipeline.default_snapshot_root(spark, folder)
+    assert root == pipeline.default_snapshot_root(spark, folder)
+    assert pipeline.run_holdout_split(spark, folder).count() == 65
+    more = read_table(spark, table_folder("sf0.001"), "application").withColumn("SK_ID_CURR", F.col("SK_ID_CURR") + 10**9)
+    more.write.mode("append").parquet(f"{folder}/application.parquet")
+    assert pipeline.run_holdout_split(spark, folder).count() == pipeline.run_model_inputs(spark, folder).count() == 130
+    assert root != pipeline.default_snapshot_root(spark, folder)
+
+
+def test_diff_reports_small_and_special_changes(spark):
+    schema = "k int, v double"
+    old = spark.createDataFrame([(1, 2e10), (2, float("nan")), (3, float("inf")), (4, float("nan")), (5, 0.5)], schema)
+    new = spark.createDataFrame([(1, 2e10 + 0.01), (2, 5.0), (3, 5.0), (4, float("nan")), (5, 0.5)], schema)
+    assert {row.k for row in diff_by_key(old, new, "k").collect()} == {1, 2, 3}
 
 
 def test_snapshot_roundtrip_is_exact(spark):
