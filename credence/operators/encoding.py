@@ -12,12 +12,8 @@ aggregation, so skewed categories are combined before the shuffle.  Only the
 ranking window sees one column's distinct values together, which are bounded
 by the category's domain, not by the data.
 
-Encoding first checks the vocabulary's size.  Category vocabularies are
-bounded by their domains (tens of values per column), so below the bound the
-entries become literal lookup maps and encoding is a plain projection that
-runs inside the stage reading the rows: no join, no shuffle.  Beyond the
-bound each column is joined to its slice of the vocabulary instead, and Spark
-plans those joins (with adaptive skew handling) from their sizes.
+Encoding joins each column to its slice of the vocabulary, at any size; Spark
+plans those joins from their sizes.
 """
 
 from __future__ import annotations
@@ -66,63 +62,22 @@ def vocabulary_sizes(vocabulary: DataFrame) -> dict[str, int]:
     return {row["column_name"]: int(row["k"]) for row in rows}
 
 
-def _bounded_entries(vocabulary: DataFrame, bound: int) -> list | None:
-    """The vocabulary's entries if there are at most ``bound`` of them, else None (one job)."""
-    rows = vocabulary.select("column_name", "value", "value_index").limit(bound + 1).collect()
-    return rows if len(rows) <= bound else None
-
+def encode(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str], drop_inputs: bool = True) -> DataFrame:
+    """Append ``<column>_index`` (double) for each column; optionally drop the inputs.
 
-def _encode_inline(df: DataFrame, entries: list, columns: Sequence[str]) -> DataFrame:
-    by_column: dict[str, list] = {c: [] for c in columns}
-    for row in entries:
-        if row["column_name"] in by_column:
-            by_column[row["column_name"]].append((row["value"], row["value_index"]))
-    encoded = {}
-    for column in columns:
-        pairs = by_column[column]
-        value = F.col(column).cast("string")
-        if pairs:
-            lookup = F.create_map(*[F.lit(x) for pair in pairs for x in pair])
-            index = F.when(value.isNotNull(), F.try_element_at(lookup, value))
-        else:
-            index = F.lit(None)
-        encoded[index_column_name(column)] = F.coalesce(index, F.lit(len(pairs))).cast("double")
-    return df.withColumns(encoded)
-
-
-def _encode_by_join(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    Each column is left-joined to its slice of the vocabulary.  A stored
+    vocabulary's size is known to Spark, which then broadcasts it if it is small.
+    """
     sizes = vocabulary_sizes(vocabulary)
+    # A NULL matches nothing; with keys of their own, rows without a value spread over all tasks of a shuffled join.
+    nowhere = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(f"`{name}`") for name in df.columns]).cast("string"))
     out = df
     for column in columns:
-        lookup_value = f"__vocab_value_{column}"
-        lookup_index = f"__vocab_index_{column}"
+        value, index = f"__vocab_value_{column}", f"__vocab_index_{column}"
         lookup = vocabulary.where(F.col("column_name") == column).select(
-            F.col("value").alias(lookup_value), F.col("value_index").alias(lookup_index)
+            F.col("value").alias(value), F.col("value_index").alias(index)
         )
-        out = out.join(lookup, out[column].cast("string") == lookup[lookup_value], "left")
-        out = out.withColumn(
-            index_column_name(column),
-            F.coalesce(F.col(lookup_index), F.lit(sizes.get(column, 0))).cast("double"),
-        ).drop(lookup_value, lookup_index)
-    return out
-
-
-def encode(
-    df: DataFrame,
-    vocabulary: DataFrame,
-    columns: Sequence[str],
-    drop_inputs: bool = True,
-    inline_entries: int = 100_000,
-) -> DataFrame:
-    """Append ``<column>_index`` (double) for each column; optionally drop the inputs.
-
-    A vocabulary of at most ``inline_entries`` entries (checked first) becomes
-    one literal map per column, so encoding is a projection inside the scan's
-    stage: no join and no shuffle.  A larger one is joined column by column.
-    """
-    entries = _bounded_entries(vocabulary, inline_entries)
-    if entries is not None:
-        out = _encode_inline(df, entries, columns)
-    else:
-        out = _encode_by_join(df, vocabulary, columns)
+        out = out.join(lookup, F.coalesce(F.col(column).cast("string"), nowhere) == F.col(value), "left")
+        filled = F.coalesce(F.col(index), F.lit(sizes.get(column, 0))).cast("double")
+        out = out.withColumn(index_column_name(column), filled).drop(value, index)
     return out.drop(*columns) if drop_inputs else out

@@ -33,6 +33,7 @@ from credence.functions.credit import (
     years_from_days,
 )
 from credence.operators.encoding import encode, fit_vocabulary, index_column_name
+from credence.session import staged
 from credence.operators.rollup import attach, rollup
 
 CLIENT_KEY = "SK_ID_CURR"
@@ -262,7 +263,7 @@ def ratio_features(df: DataFrame, strict: bool = False) -> DataFrame:
 
 def fit_category_vocabulary(application: DataFrame) -> DataFrame:
     """Vocabularies of the ten encoded application columns."""
-    return fit_vocabulary(application, CATEGORICAL_COLUMNS)
+    return staged(fit_vocabulary(application, CATEGORICAL_COLUMNS), "vocabulary")
 
 
 def encode_categories(df: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -26,7 +26,12 @@ def score_applications(
     vocabulary: DataFrame,
     rollups: list[DataFrame],
 ) -> DataFrame:
-    """SK_ID_CURR, score and prediction of each application row."""
+    """SK_ID_CURR, score and prediction of each application row.
+
+    The rollups are first reduced to the clients at hand, so a small batch is sent to them and they are not shuffled.
+    """
+    clients = applications.select(credit.CLIENT_KEY)
+    rollups = [rollup.join(clients, credit.CLIENT_KEY, "left_semi") for rollup in rollups]
     features = credit.features_from_rollups(conform(applications, APPLICATION), rollups, vocabulary)
     return model.with_prediction(model.score(fitted, features)).select(
         credit.CLIENT_KEY, "score", "prediction"
