@@ -1,7 +1,7 @@
 """Command line: run the daily pipeline or write any job's result.
 
     python -m credence daily --tables s3://.../extracts --root s3://.../snapshots [--day 2024-06-01] [--force]
-    python -m credence build --tables ... --root ... [--day ...]
+    python -m credence build --tables ... --root ... [--day ...] [--file bureau=bureau.csv ...]
     python -m credence run feature_profile --tables ... --out s3://.../reports/feature_profile
     python -m credence list
 
@@ -32,6 +32,16 @@ def job_registry() -> dict:
     return registry
 
 
+def table_file(text: str) -> tuple[str, str]:
+    """A table and its file name, from ``table=name``."""
+    from credence.sources.contracts import CONTRACTS
+
+    table, _, name = text.partition("=")
+    if table not in CONTRACTS or not name:
+        raise argparse.ArgumentTypeError(f"{text!r} is not TABLE=NAME with one of {', '.join(CONTRACTS)}")
+    return table, name
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="credence", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -41,6 +51,14 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--tables", required=True, help="folder holding <table>.parquet for the seven tables")
         p.add_argument("--root", required=True, help="snapshot root folder")
         p.add_argument("--day", default=None, help="snapshot date, YYYY-MM-DD (default: today, UTC)")
+        p.add_argument(
+            "--file",
+            action="append",
+            default=[],
+            metavar="TABLE=NAME",
+            type=table_file,
+            help="file of a table that is not <table>.parquet, for example a headered CSV extract; repeatable",
+        )
     daily.add_argument("--force", action="store_true", help="rebuild even if the day's snapshot is complete")
     run = sub.add_parser("run", help="write one job's result as Parquet")
     run.add_argument("job")
@@ -57,10 +75,10 @@ def main(argv: list[str] | None = None) -> int:
     from credence.plans import pipeline
 
     if args.command == "daily":
-        row = pipeline.run_daily(spark, args.tables, args.root, args.day, args.force).first()
+        row = pipeline.run_daily(spark, args.tables, args.root, args.day, args.force, files=dict(args.file)).first()
         print(row.asDict())
     elif args.command == "build":
-        pipeline.run_feature_snapshot_build(spark, args.tables, args.root, args.day)
+        pipeline.run_feature_snapshot_build(spark, args.tables, args.root, args.day, dict(args.file))
     else:
         registry = job_registry()
         if args.job not in registry:

@@ -1,19 +1,23 @@
-"""The catalog: the seven credit tables, read from a folder of Parquet tables.
+"""The catalog: the seven credit tables, read from a folder of Parquet tables or CSV extracts.
 
 ``read_table`` is a plain lazy scan of ``<folder>/<name>.parquet`` (a file or a
 folder of files), so column pruning and filter pushdown reach the Parquet
 reader.  ``load_catalog`` is the validated load of all seven, in a fixed order,
 stopping at the first table that breaks its contract.
+
+``files`` names a table's file where it is not ``<name>.parquet``.  A name that
+ends in ``.csv`` is a headered extract, read by the contract's names and types.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credence.sources.contracts import CONTRACTS, ContractViolation, conform
+from credence.sources.csv import load_csv
 
 
 class CatalogLoadError(ValueError):
@@ -25,8 +29,8 @@ class CatalogLoadError(ValueError):
         super().__init__(f"catalog load stopped at table {table}: {cause}")
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def table_path(folder: str, name: str, files: Mapping[str, str] | None = None) -> str:
+    return f"{folder.rstrip('/')}/{(files or {}).get(name, f'{name}.parquet')}"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,13 +38,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def load_table(
+    spark: SparkSession, folder: str, name: str, files: Mapping[str, str] | None = None
+) -> DataFrame:
     """One table, validated against its contract and projected to it."""
-    return conform(read_table(spark, folder, name), CONTRACTS[name])
+    path = table_path(folder, name, files)
+    if path.lower().endswith(".csv"):
+        return load_csv(spark, path, CONTRACTS[name])
+    return conform(spark.read.parquet(path), CONTRACTS[name])
 
 
 def load_catalog(
-    spark: SparkSession, folder: str, names: Iterable[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    names: Iterable[str] | None = None,
+    files: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
     """Validated loads of the catalog tables in contract order; the first failure stops it."""
     wanted = list(names) if names is not None else list(CONTRACTS)
@@ -49,7 +61,7 @@ def load_catalog(
         if name not in wanted:
             continue
         try:
-            tables[name] = load_table(spark, folder, name)
+            tables[name] = load_table(spark, folder, name, files)
         except ContractViolation as err:
             raise CatalogLoadError(name, err) from err
     return tables

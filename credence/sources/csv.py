@@ -6,8 +6,10 @@ field as text, checks the header names against the contract before any value
 is read, then selects each contract column by its header name and casts it to
 the contract type.  Binding by name matters: a schema handed to the CSV reader
 is applied by position, so a reordered extract would load silently wrong.
-Casts are ANSI casts, so a malformed value fails the load instead of becoming
-NULL.  Leading and trailing blanks are data and are kept.
+For the same reason every file of a folder must carry the first one's header.
+A line with more or fewer fields than the header fails the load, and so does a
+value that is not of the contract type (ANSI casts).  Leading and trailing
+blanks are data and are kept.
 """
 
 from __future__ import annotations
@@ -58,14 +60,14 @@ def schema_report(df: DataFrame) -> DataFrame:
 
 
 def read_header(spark: SparkSession, path: str) -> DataFrame:
-    """The extract with every field as text and the header's names (no inference pass)."""
-    return spark.read.csv(
-        path,
-        header=True,
-        inferSchema=False,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    """The extract with every field as text and the header's names (no inference pass).
+
+    Reading it fails if another file's header differs or a line does not fit the
+    header; all fields are parsed for that, even when few columns are used.
+    """
+    reader = spark.read.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    names = reader.csv(path).schema
+    return reader.schema(names).options(enforceSchema=False, mode="FAILFAST", columnPruning=False).csv(path)
 
 
 def load_csv(spark: SparkSession, path: str, contract: TableContract) -> DataFrame:

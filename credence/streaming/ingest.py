@@ -72,18 +72,24 @@ def ingest_files(
         except ContractViolation as err:
             rejects.append((source, str(err)))
         except (PySparkException, Py4JJavaError) as err:
-            # A value that does not parse as its contract type fails only this file.
-            if not _is_cast_failure(err):
+            # A line or value that does not fit the contract fails only this file.
+            reason = _misfit(err)
+            if reason is None:
                 raise
-            rejects.append((source, f"{contract.name}: a value does not match its contract type"))
+            rejects.append((source, f"{contract.name}: {reason}"))
     for source, reason in rejects:
         _write_partition(spark.createDataFrame([(reason,)], "reason string"), rejects_dir, batch_id, source)
     return rejects
 
 
-def _is_cast_failure(err: Exception) -> bool:
+def _misfit(err: Exception) -> str | None:
+    """What is wrong with a file's content, or None for a failure of another kind."""
     text = str(err)
-    return "CAST_INVALID_INPUT" in text or "NumberFormatException" in text
+    if "CAST_INVALID_INPUT" in text or "NumberFormatException" in text:
+        return "a value does not match its contract type"
+    if "MALFORMED_RECORD_IN_PARSING" in text or "MALFORMED_CSV_RECORD" in text:
+        return "a line has more or fewer fields than the header"
+    return None
 
 
 def start_ingest(

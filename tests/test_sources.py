@@ -103,6 +103,49 @@ def test_csv_load_checks_header_before_values(spark):
     assert sorted(i.column_name for i in err.value.issues) == ["AMT_ANNUITY", "CREDIT_TYPE"]
 
 
+PAIR = TableContract("pair", (("a", "int"), ("b", "int")))
+
+
+def _pair_files(**texts: str) -> str:
+    """A folder of made-up CSV files."""
+    folder = scratch()
+    for name, text in texts.items():
+        with open(f"{folder}/{name}.csv", "w") as out:
+            out.write(text)
+    return folder
+
+
+@pytest.mark.parametrize("line", ["3", "4,5,6"])
+def test_csv_lines_that_do_not_fit_the_header_fail(spark, line):
+    folder = _pair_files(x=f"a,b\n1,2\n{line}\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        csv.load_csv(spark, folder, PAIR).collect()
+    with pytest.raises(Exception, match="MALFORMED"):  # also where the line's faulty end is not used
+        csv.load_csv(spark, folder, TableContract("single", (("a", "int"),))).collect()
+
+
+def test_csv_files_with_another_header_fail(spark):
+    same = _pair_files(x="a,b\n1,2\n", y="a,b\n3,4\n")
+    assert sorted(map(tuple, csv.load_csv(spark, same, PAIR).collect())) == [(1, 2), (3, 4)]
+    swapped = _pair_files(x="a,b\n1,2\n", y="b,a\n4,3\n")
+    with pytest.raises(Exception, match="header"):
+        csv.load_csv(spark, swapped, PAIR).collect()
+
+
+def test_snapshot_from_csv_extracts_equals_the_one_from_parquet(spark):
+    source, folder = table_folder("sf0.001"), scratch()
+    files = {name: f"{name}_extract.csv" for name in TABLES}
+    for name in TABLES:
+        table = read_table(spark, source, name)
+        table.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(
+            f"{folder}/{files[name]}"
+        )
+    built = pipeline.run_feature_snapshot_build(spark, folder, scratch(), "2024-03-01", files)
+    expected = credit.feature_table(load_catalog(spark, source))
+    assert built.dtypes == expected.dtypes
+    assert built.count() == expected.count() and diff_by_key(built, expected, "SK_ID_CURR").count() == 0
+
+
 def test_csv_scan_infers_types(spark):
     folder = scratch()
     # a made-up extract: one column of each inferred kind, and one always empty
