@@ -1,12 +1,13 @@
-"""Incremental refresh of a feature snapshot when new history rows arrive.
+"""Incremental refresh of a feature snapshot when new applications or history rows arrive.
 
 Only clients touched by the new rows are recomputed: the clients of new
-client-keyed rows, plus the clients owning credits that received new bureau
+applications and client-keyed rows, plus the clients owning credits that received new bureau
 months.  Their feature rows are rebuilt from the current tables (the stored
 rows plus the new ones) restricted to those clients by semi-joins, with the
 snapshot's stored vocabulary, and replace their old rows; every other row is
 carried over unchanged.  Because every rollup is a function of one client's
-rows, the result equals a full rebuild over the combined tables.
+rows, the result equals a full rebuild over the combined tables with the same
+vocabulary.
 
 The refreshed snapshot is written to a new path; a table is never rewritten
 while it is being read.
@@ -23,8 +24,6 @@ from credence.operators.quality import distinct_keys_without_nulls
 from credence.plans import credit
 from credence.plans.jobs import CLIENT_HISTORY
 
-HISTORY = CLIENT_HISTORY + ("bureau_balance",)
-
 
 def combine(stored: dict[str, DataFrame], arrived: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The current tables: stored rows plus newly arrived ones, table by table."""
@@ -38,7 +37,7 @@ def affected_clients(current: dict[str, DataFrame], arrived: dict[str, DataFrame
     """Distinct SK_ID_CURR whose features can change because of the arrived rows."""
     parts = [
         distinct_keys_without_nulls(arrived[name], credit.CLIENT_KEY)
-        for name in CLIENT_HISTORY
+        for name in ("application", *CLIENT_HISTORY)
         if name in arrived
     ]
     if "bureau_balance" in arrived:
@@ -72,6 +71,9 @@ def refresh_features(
         )
         for name, df in current.items()
     }
+    if "application" in arrived:  # no key matches NULL, so new applications without a client are added here
+        nameless = arrived["application"].where(F.col(credit.CLIENT_KEY).isNull())
+        restricted["application"] = restricted["application"].unionByName(nameless)
     recomputed = credit.feature_table(restricted, vocabulary).select(*snapshot.columns)
     kept = snapshot.join(touched, credit.CLIENT_KEY, "left_anti")
     return kept.unionByName(recomputed)

@@ -54,6 +54,20 @@ def test_refresh_equals_full_rebuild(spark):
     assert diff_by_key(old, full, "SK_ID_CURR").count() > 0
 
 
+def test_refresh_adds_new_applications(spark):
+    tables = load_catalog(spark, table_folder("sf0.001"))
+    new = F.col("SK_ID_CURR") % 5 == 0
+    nameless = tables["application"].limit(1).withColumn("SK_ID_CURR", F.lit(None).cast("bigint"))
+    arrived = {"application": tables["application"].where(new).unionByName(nameless)}
+    stored = tables | {"application": tables["application"].where(~new)}
+    vocabulary = credit.fit_category_vocabulary(tables["application"])
+    old = credit.feature_table(stored, vocabulary)
+    refreshed = refresh_features(old, vocabulary, stored, arrived)
+    full = credit.feature_table(tables | {"application": tables["application"].unionByName(nameless)}, vocabulary)
+    assert old.count() < full.count()
+    assert_same_rows([tuple(r) for r in refreshed.collect()], [tuple(r) for r in full.collect()], full.columns)
+
+
 def test_diff_reports_added_removed_and_changed_columns(spark):
     old = spark.createDataFrame([(1, 1.0, "a"), (2, None, "b"), (3, 3.0, None)], "k bigint, x double, y string")
     new = spark.createDataFrame([(1, 1.0, "a"), (2, 2.0, "b"), (4, 4.0, "d"), (3, 3.0, None)], "k bigint, x double, y string")
