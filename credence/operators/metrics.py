@@ -15,7 +15,8 @@ at approximate quantiles (only the cut points reach the driver, at most
 ``buckets`` numbers); each bucket is ranked in its own task, and the negatives
 of all lower buckets come from a table with one row per bucket.  The
 numerator is summed as an exact integer (doubled to keep the half credit
-whole), so the result does not depend on partitioning.
+whole), so the result does not depend on partitioning.  Infinite scores rank at
+the ends, and NaN above everything, as Spark sorts it.
 
 The binned AUC replaces each score by its quantile bin (at most ``bins``
 distinct thresholds) and then computes the same statistic over at most
@@ -87,17 +88,18 @@ def _cut_points(values: DataFrame, column: str, pieces: int, accuracy: int) -> l
     if pieces <= 1:
         return []
     probs = [i / pieces for i in range(1, pieces)]
-    row = values.agg(F.percentile_approx(column, probs, accuracy).alias("cuts")).first()
+    finite = values.where(F.abs(column) < float("inf"))
+    row = finite.agg(F.percentile_approx(column, probs, accuracy).alias("cuts")).first()
     cuts = row["cuts"] if row is not None else None
     return sorted({float(c) for c in cuts}) if cuts else []
 
 
 def _bucketize(df: DataFrame, column: str, cuts: list[float], output: str) -> DataFrame:
-    """Bucket index of ``column`` between consecutive cut points (one bucket without cuts)."""
+    """Bucket index of ``column`` between consecutive cut points (one bucket without cuts); NaN comes last."""
     if not cuts:
         return df.withColumn(output, F.lit(0.0))
     splits = [float("-inf")] + cuts + [float("inf")]
-    return Bucketizer(splits=splits, inputCol=column, outputCol=output).transform(df)
+    return Bucketizer(splits=splits, inputCol=column, outputCol=output, handleInvalid="keep").transform(df)
 
 
 def _auc_from_ordered_groups(groups: DataFrame, order: str, partition: str | None) -> DataFrame:
@@ -112,6 +114,11 @@ def _auc_from_ordered_groups(groups: DataFrame, order: str, partition: str | Non
     return groups.withColumn("__neg_below", below)
 
 
+def _doubled_wins(pos: str, below: Column, neg: str) -> Column:
+    """Twice the pairs that positives of one score win, ties half; exact up to 10**18 rows."""
+    return F.col(pos).cast("decimal(18,0)") * (F.lit(2) * below + F.col(neg)).cast("decimal(19,0)")
+
+
 def _auc_value(numerator: Column, pos: Column, neg: Column) -> Column:
     return F.when(
         (pos > 0) & (neg > 0),
@@ -153,9 +160,9 @@ def _summary(counts: DataFrame, threshold: float, buckets: int, accuracy: int =
     scored = F.col("score").isNotNull()
     high = F.coalesce(F.col("score") > threshold, F.lit(False))
     zero = F.lit(0).cast("bigint")
-    term = F.col("pos") * (F.lit(2) * (F.col("__neg_lower") + F.col("__neg_below")) + F.col("neg"))
+    term = _doubled_wins("pos", F.col("__neg_lower") + F.col("__neg_below"), "neg")
     totals = ranked.agg(
-        F.sum(F.when(scored, term).cast("decimal(38,0)")).alias("__num"),
+        F.sum(F.when(scored, term)).alias("__num"),
         F.sum(F.when(scored, F.col("pos"))).alias("__pos"),
         F.sum(F.when(scored, F.col("neg"))).alias("__neg"),
         F.coalesce(F.sum("rows"), zero).alias("__rows"),
@@ -199,9 +206,9 @@ def binned_roc_auc(
     )
     # At most ``bins`` rows: one ordered window over them is a bounded, single-task step.
     ordered = _auc_from_ordered_groups(per_bin, "__bin", None)
-    term = F.col("pos") * (F.lit(2) * F.col("__neg_below") + F.col("neg"))
+    term = _doubled_wins("pos", F.col("__neg_below"), "neg")
     totals = ordered.agg(
-        F.sum(term.cast("decimal(38,0)")).alias("__num"),
+        F.sum(term).alias("__num"),
         F.sum("pos").alias("__pos"),
         F.sum("neg").alias("__neg"),
     )

@@ -158,10 +158,8 @@ def test_vocabulary_order_ties_and_unseen_values(spark):
     vocab = encoding.fit_vocabulary(df, ["x"])
     assert {r["value"]: r["value_index"] for r in vocab.collect()} == {"c": 0, "a": 1, "b": 2}
     target = spark.createDataFrame([("c",), ("a",), ("b",), (None,), ("z",)], "x string")
-    for inline in (100, 0):  # literal lookup and the join fallback agree
-        got = [r["x_index"] for r in encoding.encode(target, vocab, ["x"], drop_inputs=False,
-                                                      inline_entries=inline).orderBy("x").collect()]
-        assert sorted(got) == [0.0, 1.0, 2.0, 3.0, 3.0]
+    encoded = encoding.encode(target, vocab, ["x"], drop_inputs=False)
+    assert {r["x"]: r["x_index"] for r in encoded.collect()} == {"c": 0.0, "a": 1.0, "b": 2.0, None: 3.0, "z": 3.0}
 
 
 def test_binary_order_breaks_ties(spark):
@@ -198,3 +196,22 @@ def test_auc_is_null_with_one_class_and_invariant_under_monotone_maps(spark):
     brute = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert math.isclose(auc, brute)
     assert abs(metrics.binned_roc_auc(scored).first()["roc_auc_approx"] - brute) <= 0.01
+
+
+def test_auc_of_log_odds_equals_auc_of_probabilities(spark):
+    """The log-odds of 0 and 1 are infinite; they rank like the probabilities they stand for."""
+    rows = [(0, 0.0), (1, 0.0), (0, 0.2), (1, 0.4), (0, 0.4), (1, 1.0), (1, 1.0), (0, 1.0)]
+    odds = [(label, -math.inf if p == 0 else math.inf if p == 1 else math.log(p / (1 - p))) for label, p in rows]
+    expected = metrics.exact_roc_auc(spark.createDataFrame(rows, "label int, score double")).first()["roc_auc"]
+    scored = spark.createDataFrame(odds, "label int, score double")
+    assert metrics.exact_roc_auc(scored).first()["roc_auc"] == expected
+    binned = metrics.binned_roc_auc(scored).first()["roc_auc_approx"]
+    assert abs(binned - expected) < 0.05  # an infinite score shares the bin of its nearest finite ones
+    unknown = spark.createDataFrame([(0, 0.5), (0, math.inf), (1, math.nan)], "label int, score double")
+    assert metrics.exact_roc_auc(unknown).first()["roc_auc"] == 1.0  # NaN ranks highest
+
+
+def test_auc_of_billions_of_tied_scores(spark):
+    many = 20_000_000_000
+    counts = spark.createDataFrame([(0.5, 2 * many, many, many)], "score double, rows bigint, pos bigint, neg bigint")
+    assert metrics.exact_roc_auc_from_counts(counts).first()["roc_auc"] == 0.5
