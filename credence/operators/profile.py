@@ -17,24 +17,21 @@ from pyspark.sql import functions as F
 
 
 def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(position, column_name, value) for every cell of ``columns``, values as doubles.
+    """(column_name, value) for every cell of ``columns``, values as doubles.
 
     An ``unpivot`` runs as an in-stage expand: nothing is materialised, and the
     aggregations below keep one partial entry per column in each partition.
     """
-    positions = {c: i + 1 for i, c in enumerate(columns)}
     doubles = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    long = doubles.unpivot([], list(columns), "column_name", "value")
-    position = F.create_map(*[F.lit(x) for c, i in positions.items() for x in (c, i)])
-    return long.withColumn("position", F.element_at(position, F.col("column_name")).cast("int"))
+    return doubles.unpivot([], list(columns), "column_name", "value")
 
 
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """position, column_name, non_null_count, null_count, min_value, max_value, mean_value."""
     columns = list(columns or df.columns)
-    return (
+    profiles = (
         _long(df, columns)
-        .groupBy("position", "column_name")
+        .groupBy("column_name")
         .agg(
             F.count("value").alias("non_null_count"),
             (F.count(F.lit(1)) - F.count("value")).alias("null_count"),
@@ -43,6 +40,8 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
             F.avg("value").alias("mean_value"),
         )
     )
+    position = F.array_position(F.lit(columns), F.col("column_name")).cast("int")
+    return profiles.select(position.alias("position"), *profiles.columns)
 
 
 def approx_quantiles(

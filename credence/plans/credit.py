@@ -290,32 +290,3 @@ def feature_table(
     if vocabulary is None:
         vocabulary = fit_category_vocabulary(tables["application"])
     return features_from_rollups(tables["application"], client_rollups(tables), vocabulary, strict)
-
-
-def feature_columns(application_columns: list[str], rollup_columns: list[str]) -> list[str]:
-    """The feature table's column order, derived from its inputs."""
-    dropped = set(CATEGORICAL_COLUMNS) | {"DAYS_BIRTH", "DAYS_EMPLOYED"}
-    return (
-        [c for c in application_columns if c not in dropped]
-        + rollup_columns
-        + [index_column_name(c) for c in CATEGORICAL_COLUMNS]
-        + ["age_years", "employment_years", "is_unemployed"]
-        + [
-            "credit_to_income_ratio",
-            "annuity_to_income_ratio",
-            "credit_to_goods_ratio",
-            "prev_app_refusal_rate",
-            "bureau_debt_to_credit_ratio",
-        ]
-    )
-
-
-def rollup_column_names() -> list[str]:
-    """The 46 client rollup columns, in feature-table order."""
-    return (
-        list(bureau_measures())
-        + list(previous_application_measures())
-        + list(installment_measures())
-        + list(pos_cash_measures())
-        + list(credit_card_measures())
-    )
