@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from credence.llm.rows import keep_rows
 from credence.session import staged
 
 
@@ -81,6 +82,6 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose text also stands under a larger doc_id (doc_id must be unique)."""
-    dropped = staged(find_copies(docs).filter("not kept").select("doc_id"), "copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each text, the one with the largest doc_id; different texts may share an id."""
+    decided = find_copies(docs).select(F.xxhash64("doc_id", "text_sha256").alias("key"), F.col("kept").alias("stays"))
+    return keep_rows(docs, F.xxhash64("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256)), decided)

@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 
 from credence.llm.buckets import near_links
 from credence.llm.components import components
+from credence.llm.rows import keep_rows
 from credence.llm.text import as_bytes, map_batches
 from credence.session import staged
 
 SEED = 42
+#: Tells documents apart, also where ids repeat.
+KEY = "xxhash64(cast(doc_id as bigint), text)"
 
 
 def simhash(text: bytes, shingle: int) -> int:
@@ -45,7 +48,7 @@ def simhash(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """doc_id and fingerprint (bigint, the 64 bits as they are) of every document.
+    """doc_id, key (a hash of id and text) and fingerprint (bigint, the 64 bits as they are) of every document.
 
     Words are lowered in A-Z.  A text of fewer words than a shingle is one
     shingle; a NULL text or one without words has fingerprint 0.
@@ -53,9 +56,10 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
 
     def step(batch: pa.RecordBatch) -> dict[str, object]:
         prints = np.array([simhash(text, shingle) for text in as_bytes(batch["text"])], np.uint64)
-        return {"doc_id": batch["doc_id"], "fingerprint": pa.array(prints.view(np.int64))}
+        return {"doc_id": batch["doc_id"], "key": batch["key"], "fingerprint": pa.array(prints.view(np.int64))}
 
-    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), step, "doc_id bigint, fingerprint bigint")
+    keyed = docs.select(F.col("doc_id").cast("bigint"), F.expr(KEY).alias("key"), "text")
+    return map_batches(keyed, step, "doc_id bigint, key bigint, fingerprint bigint")
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -79,29 +83,41 @@ def near_fingerprints(prints: DataFrame, radius: int = 4) -> DataFrame:
     return near_links(members, near)
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """The near-duplicate group of every document: doc_id, fingerprint, component_id.
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """doc_id, key and fingerprint of every document, and doc_id and key of the ``first`` one in its group.
 
-    ``fingerprint`` is written as 16 hexadecimal digits; ``component_id`` is the
-    smallest doc_id reachable over links, the document's own included.  Equal
-    fingerprints are joined first, so a large group of copies is one node of
-    the search.  Rows with equal ids are each returned; columns besides doc_id
-    and text are not read.
+    Equal fingerprints are joined first, so a large group of copies is one node
+    of the search.  Documents without an id come last.
     """
     prints = staged(fingerprints(docs, shingle), "fingerprints")
     joined = components(near_fingerprints(prints, radius))
-    values = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key")
+    values = prints.groupBy("fingerprint").agg(F.min(place).alias("first"))
     values = values.join(joined, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
-    smallest = values.groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = values.join(smallest, "component").select("fingerprint", "component_id")
+    smallest = values.groupBy("component").agg(F.min("first").alias("first"))
+    groups = values.select("fingerprint", "component").join(smallest, "component").select("fingerprint", "first")
+    return prints.join(groups, "fingerprint")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
+    """The near-duplicate group of every document: doc_id, fingerprint, component_id.
+
+    ``fingerprint`` is written as 16 hexadecimal digits; ``component_id`` is the
+    smallest doc_id reachable over links, the document's own included.  Rows
+    with equal ids are each returned; columns besides doc_id and text are not read.
+    """
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
-    return prints.join(groups, "fingerprint").select("doc_id", digits.alias("fingerprint"), "component_id")
+    return _grouped(docs, shingle, radius).select(
+        "doc_id", digits.alias("fingerprint"), F.col("first.doc_id").alias("component_id")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id."""
-    groups = near_duplicates(docs, shingle, radius)
-    dropped = staged(groups.filter("component_id <> doc_id").select("doc_id"), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each near-duplicate group, the one with the smallest doc_id.
+
+    Different texts may share an id; each is judged by itself.
+    """
+    decided = _grouped(docs, shingle, radius).select("key", (F.col("key") == F.col("first.key")).alias("stays"))
+    return keep_rows(docs, F.expr(KEY), decided)

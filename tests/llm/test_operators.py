@@ -93,6 +93,19 @@ def test_near_duplicates(docs, texts, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_each_group_stays_also_where_ids_repeat(spark):
+    """Made-up rows: an id may stand twice with the same text, with another text, or be NULL."""
+    one, two, three = "some words that stand here", "quite another text than that", "a third one for good measure"
+    rows = [(1, one), (1, one), (2, one), (2, two), (None, two), (None, three), (None, three), (3, None), (4, "")]
+    table = spark.createDataFrame([(*row, "x") for row in rows], "doc_id bigint, text string, document string")
+    first = simhash.drop_near_duplicates(table)
+    assert first.columns == table.columns
+    found = Counter((row.doc_id, row.text or "") for row in first.collect())
+    assert found == Counter([(1, one), (2, two), (None, three), (3, "")])
+    last = Counter((row.doc_id, row.text or "") for row in exact_dedup.drop_copies(table).collect())
+    assert last == Counter([(2, one), (2, two), (None, three), (4, "")])
+
+
 def test_masks_cover_every_pair_within_the_radius():
     masks, draw = simhash.covering_masks(4), random.Random(2)
     for _ in range(5000):
