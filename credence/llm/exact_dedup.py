@@ -47,10 +47,12 @@ def text_recipes(docs: DataFrame) -> DataFrame:
     uses = read.select("row", "doc_id", "text_sha256", F.posexplode("chunks").alias("at", "chunk")).select(
         "row", "doc_id", "text_sha256", "at", "chunk.digest", "chunk.length"
     )
-    numbers = (
+    # As a table of its own, so that Spark can split the join where many documents share a chunk.
+    numbers = staged(
         uses.withColumn("number", F.monotonically_increasing_id())
         .groupBy("digest", "length")
-        .agg(F.min("number").alias("number"))
+        .agg(F.min("number").alias("number")),
+        "chunk-numbers",
     )
     ordered = F.sort_array(F.collect_list(F.struct("at", "number")))
     return (
@@ -72,6 +74,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     groups = recipes.groupBy("recipe").agg(
         F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size")
     )
+    groups = staged(groups, "copy-groups")  # so that Spark can split the join at a large group
     return recipes.join(groups, "recipe").select(
         "doc_id",
         F.col("last.doc_id").alias("keep_id"),
