@@ -207,7 +207,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     uses = uses.join(groups, "item", "left").withColumn("component", F.coalesce("component", "item"))
     place = F.struct("doc_id", "key", "at")
     firsts = uses.groupBy("component").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    repeats = uses.join(firsts.filter("first <> last"), "component").filter(place != F.col("first"))
+    firsts = staged(firsts.filter("first <> last"), "first-lines")  # so that Spark can split the join at a common line
+    repeats = uses.join(firsts, "component").filter(place != F.col("first"))
     dropped = staged(repeats.groupBy("key").agg(F.collect_set("at").alias("dropped")), "repeated-lines")
 
     others = docs.drop("removed_lines")
