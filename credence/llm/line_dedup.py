@@ -56,17 +56,31 @@ def entries(length: int, edits: int) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def without_common_ends(a: bytes, b: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of two lines without those they share at the start and then at the end; the edit distance stays."""
+    left, right = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    for _ in range(2):  # the second time from the end, which leaves both in their order again
+        size = min(len(left), len(right))
+        differ = left[:size] != right[:size]
+        same = int(differ.argmax()) if differ.any() else size
+        left, right = left[same:][::-1], right[same:][::-1]
+    return left, right
+
+
 def within_edits(a: list[bytes], b: list[bytes], edits: int) -> np.ndarray:
     """Whether each pair of lines differs by at most ``edits`` inserted, deleted or replaced bytes.
 
     Bit k of word e tells that the first j bytes of ``b`` and the first
     j + k - edits bytes of ``a`` are within e edits.  One step moves j for all pairs.
+    A pair without a bit left is out of reach.
     """
-    sizes = np.array([len(line) for line in b])
-    shift = np.array([len(line) for line in a]) - sizes
+    lines = [without_common_ends(x, y) for x, y in zip(a, b, strict=True)]
+    sizes = np.array([len(y) for _, y in lines], np.int64)
+    shift = np.array([len(x) for x, _ in lines], np.int64) - sizes
     near = np.zeros(len(a), bool)
     order = np.argsort(sizes, kind="stable")
     order = order[np.abs(shift[order]) <= edits]
+    band = np.uint64((1 << 2 * edits + 1) - 1)
     most = 1 << 24  # bytes of one grid
     while len(order):
         longest = int(sizes[order[-1]]) + 1
@@ -74,25 +88,25 @@ def within_edits(a: list[bytes], b: list[bytes], edits: int) -> np.ndarray:
         left = np.full((len(some), longest + 3 * edits), 255, np.uint8)  # bytes that UTF-8 never has
         right = np.full((len(some), longest), 254, np.uint8)
         for row, pair in enumerate(some):
-            left[row, edits : edits + len(a[pair])] = np.frombuffer(a[pair], np.uint8)
-            right[row, : len(b[pair])] = np.frombuffer(b[pair], np.uint8)
+            x, y = lines[pair]
+            left[row, edits : edits + len(x)] = x
+            right[row, : len(y)] = y
         left, right = np.ascontiguousarray(left.T), np.ascontiguousarray(right.T)
-        band = np.uint64((1 << 2 * edits + 1) - 1)
         words = [np.full(len(some), ((1 << e + 1) - 1) << edits, np.uint64) for e in range(edits + 1)]
-        goal = np.uint64(1) << (shift[some] + edits).astype(np.uint64)
-        ends = sizes[some]
-        begin = 0  # pairs are in the order of their length, so those that have ended come first
         for j in range(longest):
-            done = int(np.searchsorted(ends, j, "right"))
-            if done > begin:
-                near[some[begin:done]] = (words[edits][: done - begin] & goal[begin:done]) > 0
-                words = [word[done - begin :] for word in words]
-                begin = done
-                if begin == len(some):
-                    break
-            same = np.zeros(len(some) - begin, np.uint64)
+            first, end = np.searchsorted(sizes[some], [j, j + 1])  # the pairs that end here; they are in order of length
+            goal = np.uint64(1) << (shift[some[first:end]] + edits).astype(np.uint64)
+            near[some[first:end]] = (words[edits][first:end] & goal) > 0
+            going = words[edits] > 0
+            going[:end] = False
+            if 2 * np.count_nonzero(going) <= len(some):
+                some, left, right = some[going], left[:, going], right[:, going]
+                words = [word[going] for word in words]
+            if not len(some):
+                break
+            same = np.zeros(len(some), np.uint64)
             for k in range(2 * edits + 1):
-                same |= (left[j + k, begin:] == right[j, begin:]).astype(np.uint64) << np.uint64(k)
+                same |= (left[j + k] == right[j]).astype(np.uint64) << np.uint64(k)
             last = words[0] & same
             moved = [last]
             for e in range(1, edits + 1):
