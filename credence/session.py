@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings that keep plans adaptive at any size: AQE re-plans joins from
 # runtime sizes, coalesces shuffle partitions to the advisory size (not to the
-# core count, which only adds tiny tasks) and splits skewed ones.
+# core count, which only adds tiny tasks) and splits skewed ones.  Streaming
+# state lies in RocksDB, so it may outgrow an executor's memory.
 SCALE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -23,6 +24,9 @@ SCALE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -31,7 +31,10 @@ def table_folder(scale: str) -> str:
 def spark():
     from pyspark.sql import SparkSession
 
+    from credence.session import SCALE_CONF
+
     work = tempfile.mkdtemp(prefix="credence-tests-")
+    state_store = "spark.sql.streaming.stateStore.providerClass"
     session = (
         SparkSession.builder.master("local[4]")
         .appName("credence-tests")
@@ -39,6 +42,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", work)
+        .config(state_store, SCALE_CONF[state_store])
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
