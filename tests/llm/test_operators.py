@@ -208,6 +208,20 @@ def test_edit_distance_and_shared_segments():
                 assert held[0] & held[1]
 
 
+def test_edit_distance_of_long_lines_with_edits_far_apart():
+    draw = random.Random(4)
+    pairs = [(b"", b""), (b"", b"ab"), (b"abc", b""), (b"same", b"same")]
+    for _ in range(150):
+        line = bytes(draw.choices(b"abcdefgh ", k=draw.randint(20, 200)))
+        changed = bytearray(line)
+        for _ in range(draw.randint(0, 4)):
+            at = draw.randrange(len(changed))
+            changed[at : at + draw.randint(0, 1)] = draw.choices(b"abcxyz", k=draw.randint(0, 1))
+        pairs.append((line, bytes(changed)))
+    near = line_dedup.within_edits(*map(list, zip(*pairs, strict=True)), 2)
+    assert near.tolist() == [edit_distance(a, b) <= 2 for a, b in pairs]
+
+
 def test_repeated_lines(spark, docs, nothing):
     line = "a line that is long enough to count"
     made_up = [(1, f"{line}\nshort\nother words stand in this line"), (2, f"{line}!\nshort\n{line}"), (3, None), (4, line)]
