@@ -24,7 +24,7 @@ from credence.llm.components import components
 from credence.llm.text import as_bytes, map_batches
 from credence.session import staged
 
-#: Shorter lines (in bytes) are headings, list items and the like; they always stay.
+#: In shorter lines (in bytes) a few edits make another word, so these repeat a line only if they equal it.
 LEAST = 20
 #: A task receives two rows of 2 ** 27 bits that tell which index entries several lines share.
 ROW_BITS = 27
@@ -123,8 +123,8 @@ def letters(line: bytes) -> np.ndarray:
 
 
 def _lines(text: bytes) -> list[tuple[int, bytes]]:
-    """Place and content of the lines that are long enough to be compared."""
-    return [(at, line) for at, line in enumerate(text.split(b"\n")) if len(line) >= LEAST]
+    """Place and content of the lines; blank ones only set paragraphs apart and are no content to repeat."""
+    return [(at, line) for at, line in enumerate(text.split(b"\n")) if line.strip()]
 
 
 def _number(line: bytes) -> int:
@@ -132,8 +132,8 @@ def _number(line: bytes) -> int:
 
 
 def _members(texts: list[bytes], edits: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The distinct lines of some texts, and every index entry: line number in the list, bucket."""
-    lines = list({line for text in texts for _, line in _lines(text)})
+    """The distinct lines long enough for edits, and every index entry: line number in the list, bucket."""
+    lines = list({line for text in texts for _, line in _lines(text) if len(line) >= LEAST})
     of = [entries(len(line), edits) for line in lines]
     digest = xxhash.xxh3_64_intdigest
     buckets = [digest(line[a:b], seed) for line, found in zip(lines, of, strict=True) for a, b, seed in found]
@@ -192,7 +192,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
 
     Lines within ``edits`` edits (bytes of UTF-8) are linked; of all lines that
     hang together, the first by doc_id and place stays.  Lines under 20 bytes
-    always stay.  Every document is returned, with an empty text if all its lines
+    go only if they equal an earlier one, blank lines always stay.  Every document is returned, with an empty text if all its lines
     were repeats; a NULL text stays NULL.  Rows with equal id and text count as
     one row.  A column named removed_lines is replaced.
     """

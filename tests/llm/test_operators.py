@@ -228,8 +228,11 @@ def test_repeated_lines(spark, docs, nothing):
     made_up.append((5, "a line that is long enough to differ"))
     rows = spark.createDataFrame(made_up, "doc_id bigint, text string")
     kept = {row.doc_id: (row.text, row.removed_lines) for row in line_dedup.drop_repeated_lines(rows).collect()}
-    assert kept == {1: (made_up[0][1], 0), 2: ("short", 2), 3: (None, 0), 4: ("", 1), 5: (made_up[4][1], 0)}
+    assert kept == {1: (made_up[0][1], 0), 2: ("", 3), 3: (None, 0), 4: ("", 1), 5: (made_up[4][1], 0)}
     assert line_dedup.drop_repeated_lines(docs).count() == docs.count()
+    brief = spark.createDataFrame([(1, "Yes.\n\nNo."), (2, "No.\n\nYet.\nYes.")], "doc_id bigint, text string")
+    kept = {row.doc_id: row.text for row in line_dedup.drop_repeated_lines(brief).collect()}
+    assert kept == {1: "Yes.\n\nNo.", 2: "\nYet."}  # equal short lines go, similar ones and blank ones stay
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
