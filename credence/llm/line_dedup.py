@@ -32,7 +32,7 @@ ROW_BITS = 27
 
 @cache
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
-    """Start and size of the segments of a line of ``length`` bytes; the longer ones come last."""
+    """Start and size of the segments of a line of ``length`` characters; the longer ones come last."""
     size, longer = divmod(length, edits + 1)
     sizes = [size + (i > edits - longer) for i in range(edits + 1)]
     return [(sum(sizes[:i]), sizes[i]) for i in range(edits + 1)]
@@ -40,7 +40,7 @@ def segments(length: int, edits: int) -> list[tuple[int, int]]:
 
 @cache
 def entries(length: int, edits: int) -> list[tuple[int, int, int]]:
-    """What a line of ``length`` bytes looks up and is found under: start, end, and a seed for (length, segment).
+    """What a line of ``length`` characters looks up and is found under: start, end, and a seed for (length, segment).
 
     For an indexed line of the same length or up to ``edits`` shorter, segment i
     can have moved by i places if counted from the left, and by what the length
@@ -56,9 +56,20 @@ def entries(length: int, edits: int) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def characters(line: bytes) -> np.ndarray:
+    """The code points of a line; a byte each suffices for ASCII."""
+    return np.frombuffer(line, np.uint8) if line.isascii() else np.frombuffer(line.decode().encode("utf-32-le"), np.uint32)
+
+
+def keyed_parts(line: bytes, edits: int) -> list[int]:
+    """The index buckets of a line."""
+    text, digest = line if line.isascii() else line.decode(), xxhash.xxh3_64_intdigest
+    return [digest(text[a:b], seed) for a, b, seed in entries(len(text), edits)]
+
+
 def without_common_ends(a: bytes, b: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of two lines without those they share at the start and then at the end; the edit distance stays."""
-    left, right = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    """The characters of two lines without those shared at the start and then at the end; the edit distance stays."""
+    left, right = characters(a), characters(b)
     for _ in range(2):  # the second time from the end, which leaves both in their order again
         size = min(len(left), len(right))
         differ = left[:size] != right[:size]
@@ -68,10 +79,10 @@ def without_common_ends(a: bytes, b: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def within_edits(a: list[bytes], b: list[bytes], edits: int) -> np.ndarray:
-    """Whether each pair of lines differs by at most ``edits`` inserted, deleted or replaced bytes.
+    """Whether each pair of lines differs by at most ``edits`` inserted, deleted or replaced characters.
 
-    Bit k of word e tells that the first j bytes of ``b`` and the first
-    j + k - edits bytes of ``a`` are within e edits.  One step moves j for all pairs.
+    Bit k of word e tells that the first j characters of ``b`` and the first
+    j + k - edits characters of ``a`` are within e edits.  One step moves j for all pairs.
     A pair without a bit left is out of reach.
     """
     lines = [without_common_ends(x, y) for x, y in zip(a, b, strict=True)]
@@ -81,12 +92,14 @@ def within_edits(a: list[bytes], b: list[bytes], edits: int) -> np.ndarray:
     order = np.argsort(sizes, kind="stable")
     order = order[np.abs(shift[order]) <= edits]
     band = np.uint64((1 << 2 * edits + 1) - 1)
-    most = 1 << 24  # bytes of one grid
+    most = 1 << 24  # characters of one grid
     while len(order):
         longest = int(sizes[order[-1]]) + 1
         some, order = order[-max(most // longest, 1) :], order[: -max(most // longest, 1)]
-        left = np.full((len(some), longest + 3 * edits), 255, np.uint8)  # bytes that UTF-8 never has
-        right = np.full((len(some), longest), 254, np.uint8)
+        kind = np.result_type(*{part.dtype for pair in some for part in lines[pair]})
+        none = np.iinfo(kind).max  # this and the value below it are no characters
+        left = np.full((len(some), longest + 3 * edits), none, kind)
+        right = np.full((len(some), longest), none - 1, kind)
         for row, pair in enumerate(some):
             x, y = lines[pair]
             left[row, edits : edits + len(x)] = x
@@ -118,8 +131,8 @@ def within_edits(a: list[bytes], b: list[bytes], edits: int) -> np.ndarray:
 
 
 def letters(line: bytes) -> np.ndarray:
-    """How often each byte occurs, bytes that are equal modulo 64 taken together."""
-    return np.bincount(np.frombuffer(line, np.uint8) & 63, minlength=64).astype(np.int32)
+    """How often each character occurs, those that are equal modulo 64 taken together."""
+    return np.bincount(characters(line) & 63, minlength=64).astype(np.int32)
 
 
 def _lines(text: bytes) -> list[tuple[int, bytes]]:
@@ -134,10 +147,9 @@ def _number(line: bytes) -> int:
 def _members(texts: list[bytes], edits: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The distinct lines long enough for edits, and every index entry: line number in the list, bucket."""
     lines = list({line for text in texts for _, line in _lines(text) if len(line) >= LEAST})
-    of = [entries(len(line), edits) for line in lines]
-    digest = xxhash.xxh3_64_intdigest
-    buckets = [digest(line[a:b], seed) for line, found in zip(lines, of, strict=True) for a, b, seed in found]
-    return lines, np.repeat(np.arange(len(lines)), [len(found) for found in of]), np.array(buckets, np.uint64)
+    found = [keyed_parts(line, edits) for line in lines]
+    buckets = np.array([bucket for parts in found for bucket in parts], np.uint64)
+    return lines, np.repeat(np.arange(len(lines)), [len(parts) for parts in found]), buckets
 
 
 def _cells(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -190,7 +202,7 @@ def line_links(docs: DataFrame, edits: int) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     """``docs`` without lines that repeat an earlier one, and ``removed_lines``, their number.
 
-    Lines within ``edits`` edits (bytes of UTF-8) are linked; of all lines that
+    Lines within ``edits`` edits (characters) are linked; of all lines that
     hang together, the first by doc_id and place stays.  Lines under 20 bytes
     go only if they equal an earlier one, blank lines always stay.  Every document is returned, with an empty text if all its lines
     were repeats; a NULL text stays NULL.  Rows with equal id and text count as

@@ -222,6 +222,22 @@ def test_edit_distance_of_long_lines_with_edits_far_apart():
     assert near.tolist() == [edit_distance(a, b) <= 2 for a, b in pairs]
 
 
+def test_an_edit_is_a_character_in_every_script():
+    draw = random.Random(8)
+    for letters in ("数据模型训练语言文本", "абвгдежзик", "aéß数😀я"):
+        for size in (7, 12, 30):
+            line = "".join(draw.choices(letters, k=size))
+            for edits, near in ((2, True), (3, False)):
+                changed = list(line)
+                for at in draw.sample(range(size), edits):
+                    changed[at] = "Ω本"[at % 2]
+                pair = [line.encode(), "".join(changed).encode()]
+                assert line_dedup.within_edits(pair[:1], pair[1:], 2).tolist() == [near]
+                if near:
+                    assert set(line_dedup.keyed_parts(pair[0], 2)) & set(line_dedup.keyed_parts(pair[1], 2))
+                    assert np.abs(line_dedup.letters(pair[0]) - line_dedup.letters(pair[1])).sum() <= 4
+
+
 def test_repeated_lines(spark, docs, nothing):
     line = "a line that is long enough to count"
     made_up = [(1, f"{line}\nshort\nother words stand in this line"), (2, f"{line}!\nshort\n{line}"), (3, None), (4, line)]
