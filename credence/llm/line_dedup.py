@@ -10,6 +10,8 @@ keeps a narrow band of the table as bits and steps many pairs at once.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -199,11 +201,93 @@ def line_links(docs: DataFrame, edits: int) -> DataFrame:
     return near_links(map_batches(docs.select("text"), shared_rows, "bucket bigint, item bigint, line binary"), near)
 
 
+class Standing:
+    """The lines of one component that stay, found by their index buckets."""
+
+    def __init__(self, edits: int):
+        self.edits, self.under = edits, defaultdict(list)
+
+    def near(self, item: int, line: bytes) -> int:
+        """The number of a line that stays within reach of ``line``; if there is none, ``line`` stays itself."""
+        parts = set(keyed_parts(line, self.edits))
+        others = dict(other for part in parts for other in self.under.get(part, ()))
+        hit = within_edits([line] * len(others), list(others.values()), self.edits)
+        if hit.any():
+            return list(others)[int(hit.argmax())]
+        for part in parts:
+            self.under[part].append((item, line))
+        return item
+
+
+def near_standing(docs: DataFrame, edits: int) -> DataFrame:
+    """``item`` and ``stands``: for each line with near ones, the line within ``edits`` edits that stays for it.
+
+    Lines that hang together are taken in the order of their first places.  A
+    line stays if none that stays is near, so a chain of small changes is not
+    cut down to its first line.  Most lines are near the first of their
+    component and are settled by a join; a task goes through the others.
+    """
+    groups = staged(components(line_links(docs, edits)), "line-groups")
+    groups = staged(
+        groups.select(F.col("node").alias("item"), "component").union(groups.select("component", "component").distinct()),
+        "linked-lines",
+    )
+    cell = F.shiftrightunsigned("item", 64 - ROW_BITS).alias("cell")
+    bitmap = docs.sparkSession.sparkContext.broadcast(merged_bitmap(groups.select(cell), ROW_BITS))
+
+    def linked_rows(batch: pa.RecordBatch) -> dict[str, object]:
+        found = [
+            (key, doc_id, at, _number(line), line)
+            for key, doc_id, text in zip(
+                batch["key"].to_pylist(), batch["doc_id"].to_pylist(), as_bytes(batch["text"]), strict=True
+            )
+            for at, line in _lines(text)
+            if len(line) >= LEAST
+        ]
+        items = np.array([row[3] for row in found], np.uint64)
+        found = [found[i] for i in np.flatnonzero(is_set(bitmap.value, items >> np.uint64(64 - ROW_BITS)))]
+        keys, ids, ats, items, lines = zip(*found, strict=True) if found else ((),) * 5
+        items = np.array(items, np.uint64).view(np.int64)
+        return {"key": keys, "doc_id": ids, "at": ats, "item": items, "line": lines}
+
+    def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        component, standing = None, None
+        for batch in batches:
+            found = []
+            for of, item, line in zip(*(batch[name].to_pylist() for name in ("component", "item", "line")), strict=True):
+                if of != component:
+                    component, standing = of, Standing(edits)
+                found.append(standing.near(item, line))
+            yield pa.RecordBatch.from_pydict({"item": batch["item"], "stands": pa.array(found, pa.int64())})
+
+    def near_first(batch: pa.RecordBatch) -> dict[str, object]:
+        near = within_edits(batch["line"].to_pylist(), batch["first_line"].to_pylist(), edits)
+        return {name: batch[name] for name in ("component", "item", "place", "line", "first_item")} | {"near": near}
+
+    place = "struct<doc_id: bigint, key: bigint, at: int>"
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").cast("bigint"), "text")
+    lines = (
+        map_batches(rows, linked_rows, "key bigint, doc_id bigint, at int, item bigint, line binary")
+        .groupBy("item")
+        .agg(F.min(F.struct("doc_id", "key", "at", "line")).alias("use"))
+        .join(groups, "item")
+        .select("component", "item", F.struct("use.doc_id", "use.key", "use.at").alias("place"), "use.line")
+    )
+    lines = staged(lines, "linked-lines")
+    first = lines.groupBy("component").agg(F.min(F.struct("place", "item", "line")).alias("first"))
+    first = staged(first.select("component", "first.item", "first.line").toDF("component", "first_item", "first_line"), "first-lines")
+    schema = f"component bigint, item bigint, place {place}, line binary, first_item bigint, near boolean"
+    compared = staged(map_batches(lines.join(first, "component"), near_first, schema), "compared-lines")
+    others = compared.filter("not near").repartition("component").sortWithinPartitions("component", "place")
+    others = others.select("component", "item", "line").mapInArrow(settled, "item bigint, stands bigint")
+    return compared.filter("near").select("item", F.col("first_item").alias("stands")).union(others)
+
+
 def drop_repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     """``docs`` without lines that repeat an earlier one, and ``removed_lines``, their number.
 
-    Lines within ``edits`` edits (characters) are linked; of all lines that
-    hang together, the first by doc_id and place stays.  Lines under 20 bytes
+    In the order of doc_id and place, a line stays unless it is within ``edits``
+    edits (characters) of one that stays.  Lines under 20 bytes
     go only if they equal an earlier one, blank lines always stay.  Every document is returned, with an empty text if all its lines
     were repeats; a NULL text stays NULL.  Rows with equal id and text count as
     one row.  A column named removed_lines is replaced.
@@ -229,12 +313,11 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
         ),
         "line-places",
     )
-    groups = components(line_links(docs, edits)).withColumnRenamed("node", "item")
-    uses = uses.join(groups, "item", "left").withColumn("component", F.coalesce("component", "item"))
+    uses = uses.join(near_standing(docs, edits), "item", "left").withColumn("stands", F.coalesce("stands", "item"))
     place = F.struct("doc_id", "key", "at")
-    firsts = uses.groupBy("component").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    firsts = uses.groupBy("stands").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     firsts = staged(firsts.filter("first <> last"), "first-lines")  # so that Spark can split the join at a common line
-    repeats = uses.join(firsts, "component").filter(place != F.col("first"))
+    repeats = uses.join(firsts, "stands").filter(place != F.col("first"))
     dropped = staged(repeats.groupBy("key").agg(F.collect_set("at").alias("dropped")), "repeated-lines")
 
     others = docs.drop("removed_lines")

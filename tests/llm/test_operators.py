@@ -246,6 +246,10 @@ def test_repeated_lines(spark, docs, nothing):
     kept = {row.doc_id: (row.text, row.removed_lines) for row in line_dedup.drop_repeated_lines(rows).collect()}
     assert kept == {1: (made_up[0][1], 0), 2: ("", 3), 3: (None, 0), 4: ("", 1), 5: (made_up[4][1], 0)}
     assert line_dedup.drop_repeated_lines(docs).count() == docs.count()
+    chain = ["line number " + "b" * i + "a" * (16 - i) for i in range(12)]  # each one edit from the next
+    rows = spark.createDataFrame([*enumerate(chain), (12, chain[4])], "doc_id bigint, text string")
+    kept = {row.doc_id for row in line_dedup.drop_repeated_lines(rows).collect() if row.text}
+    assert kept == {0, 3, 6, 9}
     brief = spark.createDataFrame([(1, "Yes.\n\nNo."), (2, "No.\n\nYet.\nYes.")], "doc_id bigint, text string")
     kept = {row.doc_id: row.text for row in line_dedup.drop_repeated_lines(brief).collect()}
     assert kept == {1: "Yes.\n\nNo.", 2: "\nYet."}  # equal short lines go, similar ones and blank ones stay
