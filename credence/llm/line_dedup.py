@@ -227,11 +227,8 @@ def near_standing(docs: DataFrame, edits: int) -> DataFrame:
     cut down to its first line.  Most lines are near the first of their
     component and are settled by a join; a task goes through the others.
     """
-    groups = staged(components(line_links(docs, edits)), "line-groups")
-    groups = staged(
-        groups.select(F.col("node").alias("item"), "component").union(groups.select("component", "component").distinct()),
-        "linked-lines",
-    )
+    groups = components(line_links(docs, edits)).withColumnRenamed("node", "item")
+    groups = staged(groups.union(groups.select("component", "component").distinct()), "line-groups")
     cell = F.shiftrightunsigned("item", 64 - ROW_BITS).alias("cell")
     bitmap = docs.sparkSession.sparkContext.broadcast(merged_bitmap(groups.select(cell), ROW_BITS))
 
@@ -275,7 +272,8 @@ def near_standing(docs: DataFrame, edits: int) -> DataFrame:
     )
     lines = staged(lines, "linked-lines")
     first = lines.groupBy("component").agg(F.min(F.struct("place", "item", "line")).alias("first"))
-    first = staged(first.select("component", "first.item", "first.line").toDF("component", "first_item", "first_line"), "first-lines")
+    first = first.select("component", F.col("first.item").alias("first_item"), F.col("first.line").alias("first_line"))
+    first = staged(first, "first-lines")
     schema = f"component bigint, item bigint, place {place}, line binary, first_item bigint, near boolean"
     compared = staged(map_batches(lines.join(first, "component"), near_first, schema), "compared-lines")
     others = compared.filter("not near").repartition("component").sortWithinPartitions("component", "place")

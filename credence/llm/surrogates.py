@@ -2,10 +2,10 @@
 
 A surrogate is a keyed permutation of the entity: digits become digits, vowels
 vowels, hexadecimal digits hexadecimal digits.  The same entity therefore gets
-the same surrogate in every document, however it is written there, and two
-entities never share one, without any table of entities.  Rules that a real
-value obeys, such as a card number's check digit, are kept by permuting only
-among the values that obey them.
+the same surrogate in every document, and two spellings never share one,
+without any table of entities.  Rules that a real value obeys, such as a card
+number's check digit, are kept by permuting only among the values that obey
+them, and values that break a rule only among those that break it.
 """
 
 from __future__ import annotations
@@ -84,7 +84,8 @@ def permuted(key: bytes, kind: str, values: list[int], sizes: list[int]) -> list
 
 def reshaped(key: bytes, kind: str, text: str, alphabets: tuple[str, ...] = ALPHABETS) -> str:
     """``text`` with its letters and digits permuted within their alphabets; case and other characters stay."""
-    places = [(i, next((a for a in alphabets if c in a), "")) for i, c in enumerate(text.lower()[: len(text)])]
+    lower = [c.lower() if c in (c.lower(), c.lower().upper()) else "" for c in text]  # "" if case would not come back
+    places = [(i, next((a for a in alphabets if c and c in a), "")) for i, c in enumerate(lower)]
     places = [(i, alphabet) for i, alphabet in places if alphabet]
     values = permuted(key, kind, [a.index(text[i].lower()) for i, a in places], [len(a) for _, a in places])
     out = list(text)
@@ -93,6 +94,13 @@ def reshaped(key: bytes, kind: str, text: str, alphabets: tuple[str, ...] = ALPH
     return "".join(out)
 
 
+def walked(text: str, change: Callable[[str], str], fits: Callable[[str], bool]) -> str:
+    """Repeat the permutation ``change`` until the result fits, as ``text`` does; that is one-to-one and ends."""
+    while not fits(text := change(text)):
+        pass
+    return text
+
+
 def _digits(text: str, change: Callable[[str], str]) -> str:
     """Change the digits of ``text`` as one number and put them back into its format."""
     digits = iter(change(re.sub(r"\D", "", text)))
@@ -109,29 +117,74 @@ def _card(key: bytes, digits: str) -> str:
     if digits[-1] == _check_digit(digits[:-1]):
         body = reshaped(key, "card", digits[:-1])
         return body + _check_digit(body)
-    while True:  # an invalid number stays one, so it cannot meet the surrogate of a valid one
-        digits = reshaped(key, "number", digits)
-        if digits[-1] != _check_digit(digits[:-1]):
-            return digits
+    return walked(digits, lambda old: reshaped(key, "number", old), lambda new: new[-1] != _check_digit(new[:-1]))
+
+
+def _ip(key: bytes, text: str) -> str:
+    octets = text.split(".")
+    if not text.isascii() or max(map(int, octets)) > 255:
+        return walked(
+            text,
+            lambda old: reshaped(key, "digits", old),
+            lambda new: not new.isascii() or max(map(int, new.split("."))) > 255,
+        )
+    if all(octet == str(int(octet)) for octet in octets):
+        return ".".join(map(str, permuted(key, "ip", [int(octet) for octet in octets], [256] * 4)))
+    sizes = [min(10 ** len(octet), 256) for octet in octets]  # zeros in front: the widths stay
+
+    def padded(old: str) -> str:
+        values = permuted(key, "padded", [int(octet) for octet in old.split(".")], sizes)
+        return ".".join(f"{value:0{len(octet)}d}" for value, octet in zip(values, octets, strict=True))
+
+    return walked(text, padded, lambda new: any(octet != str(int(octet)) for octet in new.split(".")))
 
 
 def _iban(key: bytes, text: str) -> str:
     plain = text.replace(" ", "")
-    body = reshaped(key, "iban", plain[4:])
-    number = "".join(str(int(c, 36)) for c in body + plain[:2])
-    signs = iter(f"{plain[:2]}{98 - int(number + '00') % 97:02d}{body}")
+    land = plain[:2]
+
+    def check(body: str) -> str:
+        return f"{98 - int(''.join(str(int(c, 36)) for c in body + land) + '00') % 97:02d}"
+
+    if plain[2:4] == check(plain[4:]):
+        body = reshaped(key, "iban", plain[4:])
+        new = check(body) + body
+    else:
+        new = walked(plain[2:], lambda old: reshaped(key, "account", old), lambda new: new[:2] != check(new[2:]))
+    signs = iter(land + new)
     return re.sub(r"\S", lambda _: next(signs), text)
 
 
+def _is_given(word: str) -> bool:
+    return word in (word.title(), word.upper()) and any(word.lower() in names for names in GIVEN_NAMES)
+
+
 def _name(key: bytes, word: str) -> str:
     """A given name becomes another one of its gender and script; other names are reshaped."""
-    for number, names in enumerate(GIVEN_NAMES):
-        if word.lower() in names:
-            step = 1 + blake2b(b"%d" % number, key=key).digest()[0] % (len(names) - 1)
-            name = names[(names.index(word.lower()) + step) % len(names)]
-            return name.upper() if word.isupper() and len(word) > 1 else name.title()
-    ending = 1 if word.lower().endswith(("а", "я")) else 0  # marks a woman's surname
-    return reshaped(key, "name", word[: len(word) - ending]) + word[len(word) - ending :]
+    if _is_given(word):
+        number, names = next((i, names) for i, names in enumerate(GIVEN_NAMES) if word.lower() in names)
+        step = 1 + blake2b(b"%d" % number, key=key).digest()[0] % (len(names) - 1)
+        name = names[(names.index(word.lower()) + step) % len(names)]
+        return name.upper() if word.isupper() else name.title()
+    if word.lower().endswith(("а", "я")):  # marks a woman's surname
+        return walked(word, lambda old: reshaped(key, "name", old[:-1]) + old[-1], lambda new: not _is_given(new))
+    return walked(
+        word,
+        lambda old: reshaped(key, "name", old),
+        lambda new: not _is_given(new) and not new.lower().endswith(("а", "я")),
+    )
+
+
+def _is_hex(text: str) -> bool:
+    """Whether a secret is hexadecimal, with letters of one case."""
+    return text in (text.lower(), text.upper()) and not text.isdigit() and all(c in HEX for c in text.lower())
+
+
+def _secret(key: bytes, text: str) -> str:
+    if not _is_hex(text):
+        return walked(text, lambda old: reshaped(key, "secret", old), lambda new: not _is_hex(new))
+    new = walked(text.lower(), lambda old: reshaped(key, "hex", old, (HEX,)), _is_hex)
+    return new.upper() if text.isupper() else new
 
 
 @lru_cache(maxsize=100_000)
@@ -142,9 +195,7 @@ def surrogate(key: bytes, kind: str, text: str) -> str:
         name, _, top = host.rpartition(".")
         return f"{reshaped(key, 'account', account)}@{reshaped(key, 'host', name)}.{top}"
     if kind == "ip":
-        octets = [int(octet) for octet in text.split(".")]
-        if max(octets) < 256:
-            return ".".join(map(str, permuted(key, "ip", octets, [256] * 4)))
+        return _ip(key, text)
     if kind == "phone" and text[0] == "+":
         country = re.match(r"\+(?:1|\d{1,3}(?=\D)|\d\d)", text)[0]
         return country + _digits(text[len(country) :], lambda digits: reshaped(key, "phone", digits))
@@ -152,9 +203,9 @@ def surrogate(key: bytes, kind: str, text: str) -> str:
         return _digits(text, lambda digits: _card(key, digits))
     if kind == "iban":
         return _iban(key, text)
-    if kind == "secret" and all(c in HEX for c in text.lower()):
-        return reshaped(key, "hex", text, (HEX,))
-    return _digits(text, lambda digits: reshaped(key, kind, digits)) if kind in ("phone", "social") else reshaped(key, kind, text)
+    if kind == "secret":
+        return _secret(key, text)
+    return _digits(text, lambda digits: reshaped(key, kind, digits))
 
 
 def replace_entities(key: bytes, text: str) -> tuple[str, list[tuple[str, str, str]]]:

@@ -337,3 +337,22 @@ def test_surrogates(spark, docs):
     assert len(every) == 105
     rows = surrogates.replace_checked(docs, b"key")
     assert {(row.doc_id, row.text) for row in rows.collect()} == {(row.doc_id, row.text) for row in docs.collect()}
+
+
+def test_no_two_spellings_share_a_surrogate(spark):
+    """The personal data is made up for the test."""
+    draw = random.Random(9)
+    spellings = {
+        "ip": [f"{a}.{b}.3.{c}" for a in ("1", "01", "001", "300") for b in ("2", "02", "12", "012") for c in range(0, 400, 7)],
+        "iban": [f"DE{check:02d} 5001 0517 {tail} 3249 31" for check in range(100) for tail in ("5407", "5408")],
+        "secret": ["".join(draw.choices(signs, k=16)) for signs in ("ab1", "AB1", "aAb1", "01", "ax", "Xb-") for _ in range(300)],
+        "card": [f"4539 1488 0343 {last:04d}" for last in range(2000)],
+    }
+    for kind, originals in spellings.items():
+        assert len({surrogates.surrogate(b"key", kind, old) for old in set(originals)}) == len(set(originals))
+    names = [case(a + b + c + d) for a in "JPK" for b in "oae" for c in "hulk" for d in "nl" for case in (str.title, str.upper)]
+    names += ["John", "JOhn", "JOHN", "Paul", "İo", "\u212aal", "Kal", *("".join(x) for x in zip("ИПОС" * 9, "вова" * 9, "аяно" * 9))]
+    assert len({surrogates._name(b"key", name) for name in set(names)}) == len(set(names))
+    texts = ["From 1.2.3.4", "From 1.02.3.4", "Mr John", "Mr JOhn", "DE89 3704 0044 0532 0130 00", "DE88 3704 0044 0532 0130 00"]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    assert surrogates.replace_checked(rows, b"key").select("text").distinct().count() == len(texts)
