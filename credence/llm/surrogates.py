@@ -55,8 +55,8 @@ ENTITY = re.compile(
     r"|(?P<card>\b\d(?:[ -]?\d){12,18}\b)"
 )
 PERSON = re.compile(rf"\b(?:{'|'.join(TITLES)})\b\.? ((?:[^\W\d_]+[ -])?[^\W\d_]+)")
-#: What every entity besides persons contains.
-SIGN = re.compile(r"[@\d]")
+#: Every entity besides persons contains one of these, or follows it.
+SIGN = re.compile(r"[@\d]|(?i:token|secret|passw|api[_-]?key)")
 
 
 def permuted(key: bytes, kind: str, values: list[int], sizes: list[int]) -> list[int]:

@@ -356,3 +356,10 @@ def test_no_two_spellings_share_a_surrogate(spark):
     texts = ["From 1.2.3.4", "From 1.02.3.4", "Mr John", "Mr JOhn", "DE89 3704 0044 0532 0130 00", "DE88 3704 0044 0532 0130 00"]
     rows = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
     assert surrogates.replace_checked(rows, b"key").select("text").distinct().count() == len(texts)
+
+
+def test_secrets_of_letters_only_are_replaced():
+    """The secrets are made up for the test."""
+    for text in ("password: correct-horse-battery", "API_KEY=abcdefghijklmnopqrst"):
+        new, found = surrogates.replace_entities(b"key", text)
+        assert [kind for kind, _, _ in found] == ["secret"] and found[0][1] not in new
