@@ -54,7 +54,17 @@ ENTITY = re.compile(
     r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}\b|\(\d{3}\) ?\d{3}[ .-]\d{4}\b|\b\d{3}[.-]\d{3}[.-]\d{4}\b)"
     r"|(?P<card>\b\d(?:[ -]?\d){12,18}\b)"
 )
-PERSON = re.compile(rf"\b(?:{'|'.join(TITLES)})\b\.? ((?:[^\W\d_]+[ -])?[^\W\d_]+)")
+UPPER = "".join(c for c in map(chr, range(0x2000)) if c.isalpha() and c.isupper())
+TITLE = rf"(?:{'|'.join(TITLES)})\b"
+PARTICLES = "von van der den de del della di da do dos du la le zu zur bin al el".split()
+#: A capitalised word or an initial, after the particles that belong to it.
+NAME = rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,3}}(?!{TITLE})[{UPPER}](?:\.(?= ?[{UPPER}])|(?:['’]?[^\W\d_])*)"
+GIVEN = "|".join(form for names in GIVEN_NAMES for name in names for form in (name.title(), name.upper()))
+#: All names after one or more titles, or a common given name and the names after it.
+PERSON = re.compile(
+    rf"\b(?=[{UPPER}])(?:(?:{TITLE}(?:\.? |\.))+|(?=(?:{GIVEN})[ -]{NAME}))(?P<person>{NAME}(?:[ -]?(?<=[ .-]){NAME})*)"
+)
+LETTERS = re.compile(r"[^\W\d_]+")
 #: Every entity besides persons contains one of these, or follows it.
 SIGN = re.compile(r"[@\d]|(?i:token|secret|passw|api[_-]?key)")
 
@@ -221,11 +231,18 @@ def replace_entities(key: bytes, text: str) -> tuple[str, list[tuple[str, str, s
 
     if SIGN.search(text):
         text = ENTITY.sub(put, text)
-    names = {word for person in PERSON.findall(text) for word in re.findall(r"[^\W\d_]+", person) if word[0].isupper()}
-    if names:  # once named with a title, a person is also replaced where the name stands alone
+    people = list(PERSON.finditer(text))
+    names = {word for person in people for word in LETTERS.findall(person["person"]) if word[0].isupper()}
+    if names:  # once named in full, a person is also replaced where a name stands alone; initials are not
         new_names = {name: _name(key, name) for name in names}
         found += [("name", old, new) for old, new in new_names.items()]
-        text = re.sub(rf"\b(?:{'|'.join(map(re.escape, sorted(names)))})\b", lambda m: new_names[m[0]], text)
+        alone = re.compile(rf"\b(?:{'|'.join(sorted(name for name in names if len(name) > 1)) or '(?!)'})\b")
+        parts, end = [], 0
+        for person in people:
+            parts.append(alone.sub(lambda m: new_names[m[0]], text[end : person.start("person")]))
+            parts.append(LETTERS.sub(lambda m: new_names.get(m[0], m[0]), person["person"]))
+            end = person.end()
+        text = "".join(parts) + alone.sub(lambda m: new_names[m[0]], text[end:])
     return text, found
 
 
@@ -233,8 +250,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """doc_id, text with surrogates, and ``entities``: kind, surrogate and keyed digest of each one replaced.
 
     Emails, phone, card, social security and bank account numbers, IP addresses,
-    secrets after their keyword, and persons named with a title are replaced.  A
-    NULL text stays NULL.  The digest tells originals apart without naming them.
+    secrets after their keyword, and persons named with a title or a common given
+    name are replaced; other names are not recognised.  A NULL text stays NULL.  The digest tells originals apart without naming them.
     """
 
     def step(batch: pa.RecordBatch) -> dict[str, object]:

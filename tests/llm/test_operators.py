@@ -363,3 +363,21 @@ def test_secrets_of_letters_only_are_replaced():
     for text in ("password: correct-horse-battery", "API_KEY=abcdefghijklmnopqrst"):
         new, found = surrogates.replace_entities(b"key", text)
         assert [kind for kind, _, _ in found] == ["secret"] and found[0][1] not in new
+
+
+def test_whole_names_are_replaced():
+    """The persons are made up for the test."""
+    for text, names, kept in (
+        ("Dr Anna Maria Schmidt came. Schmidt left.", "Anna Maria Schmidt", "Dr {} {} {} came. {2} left."),
+        ("Then Prof. Dr. Hans Müller spoke.", "Hans Müller", "Then Prof. Dr. {} {} spoke."),
+        ("We met Laura Kowalski-Berg. A dog barked.", "Laura Kowalski Berg", "We met {} {}-{}. A dog barked."),
+        ("Mr. A. Lindqvist has A dog", "A Lindqvist", "Mr. {}. {} has A dog"),
+        ("Frau Ilse von der Tann, Herr O'Brien", "Ilse Tann O Brien", "Frau {} von der {}, Herr {}'{}"),
+        ("Господин Иван Петров и Мария Петрова", "Иван Петров Мария Петрова", "Господин {} {} и {} {}"),
+        ("Laura sang. Paul, too.", "", "Laura sang. Paul, too."),
+    ):
+        new, found = surrogates.replace_entities(b"key", text)
+        after = {old: surrogate for _, old, surrogate in found}
+        assert set(after) == set(names.split())
+        order = [after[name] for name in names.split()]
+        assert new == kept.replace("{2}", order[2] if len(order) > 2 else "").format(*order)
