@@ -138,7 +138,7 @@ def mix_documents(
     names = docs.columns
     row = F.struct(*[F.col(f"`{name}`") for name in names]).alias("document")
     whole = docs.select(
-        row, "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id").alias("draw")
+        row, "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("draw")
     )
     sized = staged(whole.select("source", "size", "draw"), "sizes")
     taken = _decided(whole, source_cuts(sized, source_targets(sized, weights, share, most)))

@@ -141,6 +141,13 @@ def test_mix_meets_its_targets(docs, texts, nothing):
     assert mixing.take_words(nothing.select("doc_id", "source", F.lit(1).alias("size"))).count() == 0
 
 
+def test_mix_cuts_one_document_a_source_also_without_ids(spark):
+    rows = [(None, f"{i} " + "word " * (i % 7 + 3), "ab"[i % 2]) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = [row.text for row in mixing.mix_documents(table, weights=(1, 3), share=0.5).collect()]
+    assert len(set(mixed) - {text for _, text, _ in rows}) <= 2 and 0 < len(mixed) < 400
+
+
 def test_packing_is_a_round_trip(docs, texts, nothing):
     from tokenizers import Tokenizer
 
