@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credence.llm import (
+    alignment,
     exact_dedup,
     language_model,
     line_dedup,
@@ -17,7 +18,9 @@ from credence.llm import (
     simhash,
     substring_dedup,
     surrogates,
+    token_counts,
     toxicity,
+    vector_codes,
 )
 from credence.llm.text import word_count
 from credence.sources.catalog import read_table
@@ -89,3 +92,26 @@ def run_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line up to two edits, and how many those were."""
     kept = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"), edits=2)
     return kept.select("doc_id", "text", "removed_lines")
+
+
+def run_vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as eight codes of 16 entries each, with its squared error and that of all with its label."""
+    coded = vector_codes.compress(read_table(spark, folder, "embeddings"), parts=8, entries=16, rounds=6, scale=4096)
+    return vector_codes.with_group_error(coded.rows, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        F.col("group_error").alias("label_error"),
+        F.lit(coded.digest()).alias("codebooks_sha256"),
+    )
+
+
+def run_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a window of 512 tokens."""
+    counts = token_counts.token_counts(read_table(spark, folder, "documents"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def run_tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual the links between their tokens are."""
+    return alignment.align_tokenizers(read_table(spark, folder, "documents")).withColumnRenamed("groups", "groups_sha256")
