@@ -1,49 +1,28 @@
 """Per-key comparison of two versions of a keyed table.
 
 Both versions have one row per key, so a full outer join on the key cannot fan
-out; it shuffles each side once by key.  Values compare null-safely (NULL
-equals NULL, NULL differs from any value), column by column.  Non-floating
-columns compare exactly.  Floating columns compare to a relative tolerance of
-``rel_tol`` (default 1e-14, some 50 units in the last place): Spark merges partial sums in the order shuffle
-blocks arrive, so two builds of the same rows can differ in the last bit of a
-mean, and that is not a change.
+out; it shuffles each side once by key.  Values compare exactly and null-safely
+(NULL equals NULL, NULL differs from any value, NaN equals NaN), column by column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 
-def _differs(old: Column, new: Column, floating: bool, rel_tol: float) -> Column:
-    if not floating or rel_tol <= 0:
-        return ~old.eqNullSafe(new)
-    both_nan = F.isnan(old) & F.isnan(new)
-    largest = F.greatest(F.abs(old), F.abs(new))  # NaN and infinity are near nothing but themselves
-    close = (largest < float("inf")) & (F.abs(old - new) <= F.lit(rel_tol) * largest)
-    same = (old.isNull() & new.isNull()) | both_nan | F.coalesce(old.eqNullSafe(new) | close, F.lit(False))
-    return ~same
-
-
-def diff_by_key(old: DataFrame, new: DataFrame, key: str, rel_tol: float = 1e-14) -> DataFrame:
+def diff_by_key(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """key, change ('added', 'removed', 'changed') and changed_columns (table order).
 
     Keys whose rows are identical in both versions get no row; changed_columns
     is empty for added and removed keys.
     """
     columns = [c for c in new.columns if c != key]
-    floating = {f.name for f in new.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
     o = old.select(F.col(key), F.lit(True).alias("__in_old"), *[F.col(c).alias(f"o__{c}") for c in columns])
     n = new.select(F.col(key), F.lit(True).alias("__in_new"), *[F.col(c).alias(f"n__{c}") for c in columns])
     joined = o.join(n, key, "full_outer")
     changed = F.filter(
-        F.array(
-            *[
-                F.when(_differs(F.col(f"o__{c}"), F.col(f"n__{c}"), c in floating, rel_tol), F.lit(c))
-                for c in columns
-            ]
-        ),
+        F.array(*[F.when(~F.col(f"o__{c}").eqNullSafe(F.col(f"n__{c}")), F.lit(c)) for c in columns]),
         lambda name: name.isNotNull(),
     )
     change = (

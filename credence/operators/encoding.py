@@ -62,15 +62,19 @@ def vocabulary_sizes(vocabulary: DataFrame) -> dict[str, int]:
     return {row["column_name"]: int(row["k"]) for row in rows}
 
 
-def encode(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str], drop_inputs: bool = True) -> DataFrame:
+def encode(
+    df: DataFrame, vocabulary: DataFrame, columns: Sequence[str], key: str, drop_inputs: bool = True
+) -> DataFrame:
     """Append ``<column>_index`` (double) for each column; optionally drop the inputs.
 
+    ``key`` names the column that tells the rows apart.
+
     Each column is left-joined to its slice of the vocabulary.  A stored
     vocabulary's size is known to Spark, which then broadcasts it if it is small.
     """
     sizes = vocabulary_sizes(vocabulary)
     # A NULL matches nothing; with keys of their own, rows without a value spread over all tasks of a shuffled join.
-    nowhere = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(f"`{name}`") for name in df.columns]).cast("string"))
+    nowhere = F.concat(F.lit("\u0000"), F.xxhash64(key).cast("string"))
     out = df
     for column in columns:
         value, index = f"__vocab_value_{column}", f"__vocab_index_{column}"

@@ -32,6 +32,7 @@ from credence.functions.credit import (
     strict_ratio,
     years_from_days,
 )
+from credence.functions.exact import exact_mean, exact_sum
 from credence.operators.encoding import encode, fit_vocabulary, index_column_name
 from credence.session import staged
 from credence.operators.rollup import attach, rollup
@@ -72,10 +73,10 @@ def bureau_balance_measures() -> dict[str, Column]:
 def bureau_row_measures() -> dict[str, Column]:
     """Per client, over bureau credit rows: exposure, overdue amounts and status counts."""
     return {
-        "bureau_sum_credit": F.sum("AMT_CREDIT_SUM"),
-        "bureau_sum_debt": F.sum("AMT_CREDIT_SUM_DEBT"),
+        "bureau_sum_credit": exact_sum("AMT_CREDIT_SUM"),
+        "bureau_sum_debt": exact_sum("AMT_CREDIT_SUM_DEBT"),
         "bureau_max_overdue_amt": F.max("AMT_CREDIT_MAX_OVERDUE"),
-        "bureau_mean_overdue_amt": F.avg("AMT_CREDIT_MAX_OVERDUE"),
+        "bureau_mean_overdue_amt": exact_mean("AMT_CREDIT_MAX_OVERDUE"),
         "bureau_max_overdue_days": F.max("CREDIT_DAY_OVERDUE"),
         "bureau_sum_prolongations": F.sum("CNT_CREDIT_PROLONG"),
         "bureau_total_count": F.count("SK_ID_BUREAU"),
@@ -106,8 +107,8 @@ def previous_application_measures() -> dict[str, Column]:
         "prev_app_approved_count": _count_equal("NAME_CONTRACT_STATUS", "Approved"),
         "prev_app_refused_count": _count_equal("NAME_CONTRACT_STATUS", "Refused"),
         "prev_app_canceled_count": _count_equal("NAME_CONTRACT_STATUS", "Canceled"),
-        "prev_app_mean_application_amt": F.avg("AMT_APPLICATION"),
-        "prev_app_mean_credit_amt": F.avg("AMT_CREDIT"),
+        "prev_app_mean_application_amt": exact_mean("AMT_APPLICATION"),
+        "prev_app_mean_credit_amt": exact_mean("AMT_CREDIT"),
         "prev_app_mean_installments": F.avg("CNT_PAYMENT"),
         "prev_app_last_decision_days": F.max("DAYS_DECISION"),
     }
@@ -118,8 +119,8 @@ def installment_measures() -> dict[str, Column]:
     return {
         "inst_mean_delay_days": F.avg("payment_delay_days"),
         "inst_max_delay_days": F.max("payment_delay_days"),
-        "inst_mean_shortfall": F.avg("payment_shortfall"),
-        "inst_mean_instalment_amt": F.avg("AMT_INSTALMENT"),
+        "inst_mean_shortfall": exact_mean("payment_shortfall"),
+        "inst_mean_instalment_amt": exact_mean("AMT_INSTALMENT"),
         "inst_total_count": F.count("SK_ID_PREV"),
     }
 
@@ -143,11 +144,11 @@ def credit_card_measures() -> dict[str, Column]:
         "cc_mean_dpd": F.avg("SK_DPD"),
         "cc_max_dpd": F.max("SK_DPD"),
         "cc_mean_dpd_def": F.avg("SK_DPD_DEF"),
-        "cc_mean_utilization": F.avg("credit_utilization"),
+        "cc_mean_utilization": exact_mean("credit_utilization"),
         "cc_max_utilization": F.max("credit_utilization"),
-        "cc_mean_payment": F.avg("AMT_PAYMENT_CURRENT"),
-        "cc_mean_min_payment": F.avg("AMT_INST_MIN_REGULARITY"),
-        "cc_mean_drawings_amt": F.avg("AMT_DRAWINGS_CURRENT"),
+        "cc_mean_payment": exact_mean("AMT_PAYMENT_CURRENT"),
+        "cc_mean_min_payment": exact_mean("AMT_INST_MIN_REGULARITY"),
+        "cc_mean_drawings_amt": exact_mean("AMT_DRAWINGS_CURRENT"),
         "cc_mean_drawings_count": F.avg("CNT_DRAWINGS_CURRENT"),
         "cc_active_count": _count_equal("NAME_CONTRACT_STATUS", "Active"),
         "cc_total_months": F.count("SK_ID_PREV"),
@@ -268,7 +269,7 @@ def fit_category_vocabulary(application: DataFrame) -> DataFrame:
 
 def encode_categories(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Replace the ten category columns by their ``*_index`` columns."""
-    return encode(df, vocabulary, CATEGORICAL_COLUMNS, drop_inputs=True)
+    return encode(df, vocabulary, CATEGORICAL_COLUMNS, CLIENT_KEY)
 
 
 def features_from_rollups(

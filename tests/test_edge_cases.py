@@ -158,7 +158,7 @@ def test_vocabulary_order_ties_and_unseen_values(spark):
     vocab = encoding.fit_vocabulary(df, ["x"])
     assert {r["value"]: r["value_index"] for r in vocab.collect()} == {"c": 0, "a": 1, "b": 2}
     target = spark.createDataFrame([("c",), ("a",), ("b",), (None,), ("z",)], "x string")
-    encoded = encoding.encode(target, vocab, ["x"], drop_inputs=False)
+    encoded = encoding.encode(target, vocab, ["x"], key="x", drop_inputs=False)
     assert {r["x"]: r["x_index"] for r in encoded.collect()} == {"c": 0.0, "a": 1.0, "b": 2.0, None: 3.0, "z": 3.0}
 
 

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from credence.functions.exact import exact_mean, exact_sum
 from credence.operators import quality
 from credence.operators.diff import diff_by_key
 from credence.operators.split import is_holdout
@@ -49,8 +50,7 @@ def test_refresh_equals_full_rebuild(spark):
     old = credit.feature_table(stored, vocabulary)
     refreshed = refresh_features(old, vocabulary, stored, arrived)
     full = credit.feature_table(tables, vocabulary)
-    # equal up to the rounding of sums of doubles, which depends on summation order
-    assert_same_rows([tuple(r) for r in refreshed.collect()], [tuple(r) for r in full.collect()], full.columns)
+    assert diff_by_key(refreshed, full, "SK_ID_CURR").count() == 0
     assert diff_by_key(old, full, "SK_ID_CURR").count() > 0
 
 
@@ -75,11 +75,26 @@ def test_diff_reports_added_removed_and_changed_columns(spark):
     assert got == {2: ("changed", ["x"]), 4: ("added", [])}
     got = {r["k"]: r["change"] for r in diff_by_key(new, old, "k").collect()}
     assert got == {2: "changed", 4: "removed"}
-    # the last bit of a sum is not a change; a real difference is
-    a = spark.createDataFrame([(1, 0.1 + 0.2), (2, 1.0), (3, float("nan"))], "k bigint, x double")
-    b = spark.createDataFrame([(1, 0.3), (2, 1.0 + 1e-9), (3, float("nan"))], "k bigint, x double")
-    assert {r["k"] for r in diff_by_key(a, b, "k").collect()} == {2}
-    assert {r["k"] for r in diff_by_key(a, b, "k", rel_tol=0).collect()} == {1, 2}
+    a = spark.createDataFrame([(1, 2e10), (2, 1.0), (3, float("nan"))], "k bigint, x double")
+    b = spark.createDataFrame([(1, 2e10 + 0.0001), (2, 1.0), (3, float("nan"))], "k bigint, x double")
+    assert {r["k"] for r in diff_by_key(a, b, "k").collect()} == {1}
+
+
+def test_two_builds_of_the_same_tables_are_equal(spark):
+    """Rows in another order and in other partitions give the same features to the last bit."""
+    tables = load_catalog(spark, table_folder("sf0.01"))
+    vocabulary = credit.fit_category_vocabulary(tables["application"])
+    shuffled = {name: table.orderBy(F.rand(3)).repartition(7) for name, table in tables.items()}
+    builds = credit.feature_table(tables, vocabulary), credit.feature_table(shuffled, vocabulary)
+    assert diff_by_key(*builds, "SK_ID_CURR").collect() == []
+
+
+def test_exact_sums(spark):
+    values = [0.1, -0.1, 1e12 + 0.01, -5.55, 0.0, 1 / 3, -1e-7, None]
+    rows = spark.createDataFrame([(value,) for value in values], "x double")
+    total, mean = rows.agg(exact_sum("x"), exact_mean("x")).first()
+    assert math.isclose(total, math.fsum(values[:-1]), rel_tol=1e-15) and math.isclose(mean, total / 7)
+    assert rows.where("x IS NULL").agg(exact_sum("x"), exact_mean("x")).first() == (None, None)
 
 
 def test_quality_checks_on_odd_rows(spark):
