@@ -22,10 +22,10 @@ from credence.session import build_session
 
 def job_registry() -> dict:
     """Every job that takes (spark, tables folder), by name."""
-    from credence.plans import jobs, pipeline, reports
+    from credence.plans import jobs, monitoring, pipeline, repayment, reports
 
     registry = {}
-    for module in (jobs, reports, pipeline):
+    for module in (jobs, reports, repayment, monitoring, pipeline):
         for name in dir(module):
             if name.startswith("run_"):
                 registry[name[len("run_"):]] = getattr(module, name)

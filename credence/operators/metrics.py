@@ -114,12 +114,13 @@ def _auc_from_ordered_groups(groups: DataFrame, order: str, partition: str | Non
     return groups.withColumn("__neg_below", below)
 
 
-def _doubled_wins(pos: str, below: Column, neg: str) -> Column:
+def doubled_wins(pos: str, below: Column, neg: str) -> Column:
     """Twice the pairs that positives of one score win, ties half; exact up to 10**18 rows."""
     return F.col(pos).cast("decimal(18,0)") * (F.lit(2) * below + F.col(neg)).cast("decimal(19,0)")
 
 
-def _auc_value(numerator: Column, pos: Column, neg: Column) -> Column:
+def auc_value(numerator: Column, pos: Column, neg: Column) -> Column:
+    """ROC AUC from the sum of ``doubled_wins`` and the size of both classes; NULL if one is absent."""
     return F.when(
         (pos > 0) & (neg > 0),
         numerator.cast("double") / (F.lit(2.0) * pos.cast("double") * neg.cast("double")),
@@ -160,7 +161,7 @@ def _summary(counts: DataFrame, threshold: float, buckets: int, accuracy: int =
     scored = F.col("score").isNotNull()
     high = F.coalesce(F.col("score") > threshold, F.lit(False))
     zero = F.lit(0).cast("bigint")
-    term = _doubled_wins("pos", F.col("__neg_lower") + F.col("__neg_below"), "neg")
+    term = doubled_wins("pos", F.col("__neg_lower") + F.col("__neg_below"), "neg")
     totals = ranked.agg(
         F.sum(F.when(scored, term)).alias("__num"),
         F.sum(F.when(scored, F.col("pos"))).alias("__pos"),
@@ -173,7 +174,7 @@ def _summary(counts: DataFrame, threshold: float, buckets: int, accuracy: int =
     )
     return totals.select(
         F.when(F.col("__rows") > 0, (F.col("tn") + F.col("tp")) / F.col("__rows")).alias("accuracy"),
-        _auc_value(F.col("__num"), F.col("__pos"), F.col("__neg")).alias("roc_auc"),
+        auc_value(F.col("__num"), F.col("__pos"), F.col("__neg")).alias("roc_auc"),
         "tn",
         "fp",
         "fn",
@@ -206,13 +207,13 @@ def binned_roc_auc(
     )
     # At most ``bins`` rows: one ordered window over them is a bounded, single-task step.
     ordered = _auc_from_ordered_groups(per_bin, "__bin", None)
-    term = _doubled_wins("pos", F.col("__neg_below"), "neg")
+    term = doubled_wins("pos", F.col("__neg_below"), "neg")
     totals = ordered.agg(
         F.sum(term).alias("__num"),
         F.sum("pos").alias("__pos"),
         F.sum("neg").alias("__neg"),
     )
-    return totals.select(_auc_value(F.col("__num"), F.col("__pos"), F.col("__neg")).alias("roc_auc_approx"))
+    return totals.select(auc_value(F.col("__num"), F.col("__pos"), F.col("__neg")).alias("roc_auc_approx"))
 
 
 def score_metrics(

@@ -16,21 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column_name, value) for every cell of ``columns``, values as doubles.
+def long_form(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """(column_name, value) for every cell of ``columns``, values as doubles, next to the columns ``keep`` of its row.
 
     An ``unpivot`` runs as an in-stage expand: nothing is materialised, and the
     aggregations below keep one partial entry per column in each partition.
     """
-    doubles = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    return doubles.unpivot([], list(columns), "column_name", "value")
+    doubles = df.select(*keep, *[F.col(c).cast("double").alias(c) for c in columns])
+    return doubles.unpivot(list(keep), list(columns), "column_name", "value")
 
 
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """position, column_name, non_null_count, null_count, min_value, max_value, mean_value."""
     columns = list(columns or df.columns)
     profiles = (
-        _long(df, columns)
+        long_form(df, columns)
         .groupBy("column_name")
         .agg(
             F.count("value").alias("non_null_count"),
@@ -57,7 +57,7 @@ def approx_quantiles(
     """
     qs = [float(q) for q in probabilities]
     sketches = (
-        _long(df, columns)
+        long_form(df, columns)
         .groupBy("column_name")
         .agg(F.percentile_approx("value", F.array(*[F.lit(q) for q in qs]), accuracy).alias("values"))
     )

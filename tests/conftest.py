@@ -90,7 +90,7 @@ def assert_same_rows(actual_rows, expected_rows, columns, rel=1e-9):
                 assert va == ve, (name, ra, re_)
 
 
-def compare_with_sql(df, sql: str, folder: str):
+def compare_with_sql(df, sql: str, folder: str, rel: float = 1e-9):
     """Run ``sql`` over the stored tables and compare with the DataFrame, column names included."""
     con = duck(folder)
     result = con.execute(sql)
@@ -98,4 +98,4 @@ def compare_with_sql(df, sql: str, folder: str):
     expected = result.fetchall()
     assert df.columns == expected_cols
     actual = [tuple(r) for r in df.collect()]
-    assert_same_rows(actual, expected, expected_cols)
+    assert_same_rows(actual, expected, expected_cols, rel)
