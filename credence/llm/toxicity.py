@@ -63,20 +63,78 @@ class FactorizationMachine:
         return self.bias + linear + ((sums**2).sum(axis=1) - own) / 2, sums
 
 
-def screened(texts: list[np.ndarray], toxic: np.ndarray, deviations: float = 5.0) -> np.ndarray:
-    """Terms whose share of toxic texts differs from the overall share by so many standard deviations."""
+def _excess(bad: np.ndarray, seen: np.ndarray, share: np.ndarray | float) -> np.ndarray:
+    """By how many standard deviations the toxic ones among ``seen`` texts exceed the expected share."""
+    return (bad - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
+
+
+def _beyond_chance(tests: int) -> float:
+    """The deviation that the largest of so many chance results hardly reaches."""
+    return float(np.sqrt(2 * np.log(max(tests, 2))))
+
+
+def telling_terms(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Terms whose share of toxic texts differs from the overall share."""
     known, seen = np.unique(np.concatenate(texts), return_counts=True)
     found, times = np.unique(np.concatenate([text for text, y in zip(texts, toxic, strict=True) if y]), return_counts=True)
     bad = np.zeros(len(known))
     bad[np.searchsorted(known, found)] = times
-    share = toxic.mean()
-    return known[np.abs(bad - seen * share) >= deviations * np.sqrt(seen * share * (1 - share) + 1)]
+    return known[np.abs(_excess(bad, seen, toxic.mean())) >= _beyond_chance(len(known))]
+
+
+def telling_pairs(texts: list[np.ndarray], toxic: np.ndarray, least: float) -> np.ndarray:
+    """Terms of pairs that are toxic far more often than either term is by itself, harmless as each may be.
+
+    A pair counts if it stands in at least ``least`` toxic texts, and at most
+    half as many of its texts are harmless as either term alone would suggest.
+    """
+    if toxic.sum() < least:
+        return np.zeros(0, np.uint32)
+    found, times = np.unique(np.concatenate([text for text, y in zip(texts, toxic, strict=True) if y]), return_counts=True)
+    found = found[times >= least]
+    if len(found) < 2:
+        return found[:0]
+    together = np.zeros((2, len(found), len(found)), np.float32)  # texts with both terms: harmless, toxic
+    for label in (0, 1):
+        own = [text for text, y in zip(texts, toxic, strict=True) if y == label]
+        for start in range(0, len(own), 1024):
+            some = own[start : start + 1024]
+            of, flat = np.repeat(np.arange(len(some)), [len(text) for text in some]), np.concatenate(some)
+            at = np.minimum(np.searchsorted(found, flat), len(found) - 1)
+            hit = found[at] == flat
+            block = np.zeros((len(some), len(found)), np.float32)
+            block[of[hit], at[hit]] = 1
+            together[label] += block.T @ block
+    bad, seen = together[1], together[0] + together[1]
+    alone = np.diag(bad) / np.diag(seen)
+    alone = np.maximum(alone[:, None], alone)
+    common = bad >= least
+    clear = common & (seen - bad <= seen * (1 - alone) / 2) & (alone < 1)
+    return found[(clear & (_excess(bad, seen, alone) >= _beyond_chance(int(common.sum()) // 2))).any(axis=1)]
 
 
 def fit(texts: list[np.ndarray], toxic: np.ndarray, rank: int = 8, rounds: int = 100) -> FactorizationMachine:
-    """Fit by gradient steps with per-parameter rates over all texts; without both labels, a constant score."""
+    """Fit on the terms that tell toxic texts apart; without both labels, a constant score.
+
+    If toxic texts are missed that way, words that are harmless alone may be
+    toxic together: terms of such pairs join, and the machine is fitted anew.
+    """
+    if not 0 < toxic.sum() < len(toxic):
+        return _descended(np.zeros(0, np.uint32), texts, toxic, rank, 0)
+    known = telling_terms(texts, toxic)
+    machine = _descended(known, texts, toxic, rank, rounds)
+    left = np.flatnonzero((toxic == 0) | (machine.margins(texts) < 0))
+    pairs = telling_pairs([texts[i] for i in left], toxic[left], max(5, toxic.sum() / 100))
+    if np.isin(pairs, known).all():
+        return machine
+    return _descended(np.union1d(known, pairs), texts, toxic, rank, rounds)
+
+
+def _descended(
+    known: np.ndarray, texts: list[np.ndarray], toxic: np.ndarray, rank: int, rounds: int
+) -> FactorizationMachine:
+    """Gradient steps with per-parameter rates over all texts, for the ``known`` terms."""
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    known = screened(texts, toxic) if 0 < toxic.sum() < len(toxic) else np.zeros(0, np.uint32)
     start = np.random.default_rng(1).normal(0, 0.05, (len(known), rank))
     machine = FactorizationMachine(known, float(np.log(share / (1 - share))), np.zeros(len(known)), start)
     if not len(known):
@@ -129,7 +187,7 @@ def score(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
     """``docs`` with a ``score`` from 0 to 1; a NULL or empty text gets the bias alone.
 
     A column named score is replaced.  The machine travels with the tasks; it
-    holds the screened terms only.
+    holds the telling terms only.
     """
     others = docs.drop("score")
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in others.schema)
