@@ -33,8 +33,8 @@ from credence.session import staged
 OWN, CLASSES, STATES = 4096, 2048, 12
 #: The most frequent words, whose counts travel with the tasks.
 CARRIED = 200_000
-#: Texts from which the first model is fitted on the driver, and rounds there and over the whole corpus.
-FIRST_TEXTS, FIRST_ROUNDS, ROUNDS = 1000, 12, 3
+#: Tokens, about, from which the first model is fitted on the driver, and rounds there and over the whole corpus.
+FIRST_TOKENS, FIRST_ROUNDS, ROUNDS = 1 << 18, 12, 3
 END = OWN + CLASSES
 #: Added to the count of every word, seen or not.
 ADDED = 0.1
@@ -73,12 +73,16 @@ class Model:
 
 
 def expected_counts(model: Model, symbols: np.ndarray, steps: int = 512) -> tuple[np.ndarray, np.ndarray]:
-    """Expected transitions and emissions of a long chain, cut into rows that are stepped through together."""
+    """Expected transitions and emissions of a long chain, cut into rows that are stepped through together.
+
+    The last row is filled up; what follows the chain's end counts for nothing.
+    """
     states = STATES + 1
     rows = -(-len(symbols) // steps)
     grid = np.full(rows * steps, END, np.uint16)
     grid[: len(symbols)] = symbols
     grid = np.ascontiguousarray(grid.reshape(rows, steps).T)
+    used = len(symbols) - (rows - 1) * steps  # symbols of the last row
     move, emit = model.move.astype(np.float32), np.ascontiguousarray(model.emit.T, np.float32)
     ahead, scale = np.empty((steps, rows, states), np.float32), np.empty((steps, rows, 1), np.float32)
     now = np.full((rows, states), 1 / states, np.float32)  # what a row continues is unknown to it
@@ -90,9 +94,13 @@ def expected_counts(model: Model, symbols: np.ndarray, steps: int = 512) -> tupl
     back, moves = np.ones((rows, states), np.float32), np.zeros((states, states))
     for t in range(steps - 1, 0, -1):
         later = emit[grid[t]] * back / scale[t]
+        if t >= used:
+            later[-1], ahead[t, -1] = 0, 0
         moves += ahead[t - 1].T @ later
         ahead[t] *= back
         back = later @ move.T
+        if t >= used:
+            back[-1] = 1
     ahead[0] *= back
     flat, weights = grid.ravel(), ahead.reshape(-1, states)
     emits = np.stack([np.bincount(flat, weights[:, state], END + 1) for state in range(states)])
@@ -241,7 +249,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         "base double, within double, rare array<struct<word: string, times: int>>",
     )
     encoded = staged(encoded, "encoded-texts")
-    model = train(encoded.filter("not held_out"))
+    model = train(encoded.filter("not held_out"), tokens)
 
     def likelihood(batch: pa.RecordBatch) -> dict[str, object]:
         names = [name for name in batch.schema.names if name != "symbols"]
@@ -283,14 +291,19 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     )
 
 
-def train(encoded: DataFrame) -> Model:
-    """A first model from a bounded number of texts, then Baum-Welch rounds over all of them."""
-    first = encoded.select("symbols").orderBy(F.xxhash64("doc_id")).limit(FIRST_TEXTS).toArrow()["symbols"].to_pylist()
+def train(encoded: DataFrame, tokens: int) -> Model:
+    """A first model from a bounded share of the ``tokens``, then Baum-Welch rounds over all texts.
+
+    A hash of the id decides which texts the first model sees; single texts
+    beyond the bound are left to the rounds.
+    """
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < int(min(FIRST_TOKENS / max(tokens, 1), 1) * (1 << 32))
+    first = encoded.filter(part & (F.col("n_tokens") <= FIRST_TOKENS)).select("symbols").toArrow()["symbols"].to_pylist()
     chain = np.frombuffer(b"".join(first), np.uint16)
     model = Model.first(chain)
-    if not len(chain):
+    if not tokens:
         return model
-    for _ in range(FIRST_ROUNDS):
+    for _ in range(FIRST_ROUNDS if len(chain) else 0):
         model = Model.of(*expected_counts(model, chain))
     for _ in range(ROUNDS):
         model = baum_welch(encoded, model)
