@@ -10,8 +10,6 @@ sliding range, kept in a monotone queue: one step per position.
 
 from __future__ import annotations
 
-import base64
-import os
 import re
 from collections import deque
 from collections.abc import Iterator
@@ -20,11 +18,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from credence.llm.byte_bpe import SPECIAL, encode, token_ranks
 from credence.llm.text import as_bytes
 
 #: Added after each document's ids.
@@ -35,20 +33,15 @@ AT_SENTENCE, INSIDE_SENTENCE = 4, 16
 STRETCH = 32
 #: Tokens that are packed at a time; bounds a task's memory.
 BLOCK = 1 << 20
-#: The byte-level tokenizer's split pattern and its one special token.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL = {"<|endoftext|>": 50256}
 
 
 @cache
-def tokenizer(folder: str | None = None) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The 50k byte-level tokenizer in ``folder`` (default: TOKENIZER_DIR) and, per id, whether it ends a sentence."""
-    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+def sentence_ends(folder: str | None) -> np.ndarray:
+    """Per id of the byte-level tokenizer, whether it ends a sentence."""
+    ranks = token_ranks(folder)
     ends = np.zeros(max([*ranks.values(), *SPECIAL.values()]) + 1, bool)
     ends[[rank for token, rank in ranks.items() if re.search(rb"[.!?\n]$", token)]] = True
-    return tiktoken.Encoding("bytes-50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL), ends
+    return ends
 
 
 class Piece(NamedTuple):
@@ -60,7 +53,7 @@ class Piece(NamedTuple):
     doc_tokens: int
 
 
-def cut_positions(pieces: list[Piece], ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def cut_positions(pieces: list[Piece], ends: np.ndarray, stretch: int = STRETCH) -> tuple[np.ndarray, np.ndarray]:
     """Where the stream may be cut, and the penalty of each position; the first is 0, the last the end."""
     stream = np.concatenate([piece.ids for piece in pieces])
     penalty = np.full(len(stream) + 1, -1, np.int64)
@@ -68,7 +61,7 @@ def cut_positions(pieces: list[Piece], ends: np.ndarray) -> tuple[np.ndarray, np
     penalty[np.cumsum([0, *(len(piece.ids) for piece in pieces)])] = 0
     at = np.flatnonzero(penalty >= 0)
     gaps = np.diff(at)
-    more = [np.arange(at[i] + STRETCH, at[i + 1], STRETCH) for i in np.flatnonzero(gaps > STRETCH)]
+    more = [np.arange(at[i] + stretch, at[i + 1], stretch) for i in np.flatnonzero(gaps > stretch)]
     if more:
         penalty[np.concatenate(more)] = INSIDE_SENTENCE
         at = np.flatnonzero(penalty >= 0)
@@ -116,7 +109,7 @@ def _last_windows(edges: list[int], length: int) -> list[int]:
 
 def pack(pieces: list[Piece], ends: np.ndarray, length: int, last: bool) -> tuple[list[tuple], list[Piece]]:
     """Rows (piece, start in it, size, window number, offset in the window), and the pieces left for the next block."""
-    edges = best_windows(*cut_positions(pieces, ends), length, last)
+    edges = best_windows(*cut_positions(pieces, ends, min(STRETCH, length)), length, last)
     if last:
         edges = _last_windows(edges, length)
     rows, left, begin, window = [], [], 0, 0
@@ -145,7 +138,7 @@ def pack_documents(docs: DataFrame, length: int = 2048, tokenizer_dir: str | Non
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, ends = tokenizer(tokenizer_dir)
+        ends = sentence_ends(tokenizer_dir)
         number = TaskContext.get().partitionId() << 33
         waiting: list[Piece] = []
         tokens = 0
@@ -170,7 +163,7 @@ def pack_documents(docs: DataFrame, length: int = 2048, tokenizer_dir: str | Non
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), as_bytes(batch["text"]), strict=True):
-                ids = encoding.encode(text.decode(), allowed_special="all")
+                ids = encode(text.decode(), tokenizer_dir)
                 ids.append(END)
                 waiting.append(Piece(doc_id, 0, np.array(ids, "<u4"), len(ids)))
                 tokens += len(ids)
