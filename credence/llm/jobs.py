@@ -22,7 +22,6 @@ from credence.llm import (
     toxicity,
     vector_codes,
 )
-from credence.llm.text import word_count
 from credence.sources.catalog import read_table
 
 
@@ -58,8 +57,7 @@ def run_surrogates(spark: SparkSession, folder: str, key: bytes | None = None) -
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document: sources weigh 3, 1, 2 in turn and fill 150% of the corpus."""
-    docs = read_table(spark, folder, "documents")
-    return mixing.take_words(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    return mixing.take_words(read_table(spark, folder, "documents"))
 
 
 def run_neighbours(spark: SparkSession, folder: str) -> DataFrame:

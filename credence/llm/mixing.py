@@ -103,13 +103,14 @@ def source_cuts(sized: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def take_words(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """``docs`` (doc_id, source, size) with source_size, target and the words taken of each document.
+    """doc_id, source, size, source_size, target and the words taken of each of ``docs`` (doc_id, source, text).
 
     ``size`` is a document's words; ``taken`` counts repeats and is at most
     ``most`` (2 here, rounded up to whole copies) times the size.  Reruns give
     the same result.  Empty documents take 0; an empty table gives no rows.
     """
-    sized = staged(docs.select("doc_id", "source", "size", F.xxhash64("doc_id").alias("draw")), "sizes")
+    size, draw = word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("draw")
+    sized = staged(docs.select("doc_id", "source", size, draw), "sizes")
     cuts = source_cuts(sized, source_targets(sized, weights, share, most))
     return _decided(sized, cuts).select("doc_id", "source", "size", "source_size", "target", "taken")
 

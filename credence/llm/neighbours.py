@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Projected dimensions, vectors in a leaf, and the chance that a neighbour at the current bound is still found.
-DIMENSIONS, LEAF, SURE = 8, 128, 0.95
+DIMENSIONS, LEAF, SURE = 8, 128, 0.98
 
 
 def chi_square(share: float, freedom: int) -> float:
@@ -81,10 +81,20 @@ class ProjectedTree:
         return ids, scores
 
 
+def _without_repeats(batch: pa.RecordBatch, last: tuple | None) -> tuple[pa.RecordBatch, tuple | None]:
+    """The first row of each (block, is_query, vec_id), given the last one of the batch before, and this one's last."""
+    if not batch.num_rows:
+        return batch, last
+    keys = [batch[name].to_numpy(zero_copy_only=False) for name in ("block", "is_query", "vec_id")]
+    new = np.r_[last != tuple(key[0] for key in keys), np.any([key[1:] != key[:-1] for key in keys], axis=0)]
+    return batch.filter(pa.array(new)), tuple(key[-1] for key in keys)
+
+
 def _searched(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by block, its vectors before its queries: build each block's tree, then stream the queries."""
-    block, tree, parts = None, None, []
+    """Rows sorted by block, its vectors before its queries, and id: build each block's tree, then stream the queries."""
+    block, tree, parts, last = None, None, [], None
     for batch in batches:
+        batch, last = _without_repeats(batch, last)
         if not batch.num_rows:
             continue
         blocks, asks = batch["block"].to_numpy(), batch["is_query"].to_numpy(zero_copy_only=False)
@@ -122,7 +132,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, block:
     vec_id, score; ties go to the smaller vec_id.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = vectors.filter(finite & F.exists("embedding", lambda x: x != 0))
+    usable = vectors.filter(finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull())
     usable = usable.select(F.col("vec_id").cast("bigint"), "embedding", is_query.alias("is_query"))
     blocks = -(-usable.count() // block) or 1
     stored = usable.withColumn("is_query", F.lit(False)).withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
@@ -130,7 +140,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, block:
     found = (
         stored.unionByName(asked)
         .repartition("block")
-        .sortWithinPartitions("block", "is_query")
+        .sortWithinPartitions("block", "is_query", "vec_id", "embedding")
         .mapInArrow(lambda batches: _searched(batches, k), "query_id bigint, vec_id bigint, score double")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

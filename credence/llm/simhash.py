@@ -96,7 +96,9 @@ def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     values = values.join(joined, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
-    smallest = values.groupBy("component").agg(F.min("first").alias("first"))
+    values = staged(values, "fingerprint-groups")
+    # As a table of its own, so that Spark can split the join where many fingerprints hang together.
+    smallest = staged(values.groupBy("component").agg(F.min("first").alias("first")), "first-documents")
     groups = values.select("fingerprint", "component").join(smallest, "component").select("fingerprint", "first")
     return prints.join(groups, "fingerprint")
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from credence.llm import exact_dedup, language_model, line_dedup, mixing, neighbours, packing
 from credence.llm import simhash, substring_dedup, surrogates, toxicity
-from credence.llm.text import word_count
 
 def words(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
@@ -93,9 +92,8 @@ def test_large_buckets_are_linked_in_blocks(spark):
 
 
 def test_mix_meets_its_targets(docs, texts, nothing):
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    rows = mixing.take_words(sized).collect()
-    assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, mixing.take_words(sized).collect()), key=str)
+    rows = mixing.take_words(docs).collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, mixing.take_words(docs).collect()), key=str)
     total = sum(row["size"] for row in rows)
     targets = {row.source: row.target for row in rows}
     assert math.isclose(sum(targets.values()), 1.5 * total)
@@ -105,7 +103,7 @@ def test_mix_meets_its_targets(docs, texts, nothing):
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns
     assert sum(len(words(row.text)) for row in mixed.collect()) == sum(row.taken for row in rows)
-    assert mixing.take_words(nothing.select("doc_id", "source", F.lit(1).alias("size"))).count() == 0
+    assert mixing.take_words(nothing).count() == 0
 
 
 def test_mix_cuts_one_document_a_source_also_without_ids(spark):
@@ -113,6 +111,8 @@ def test_mix_cuts_one_document_a_source_also_without_ids(spark):
     table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
     mixed = [row.text for row in mixing.mix_documents(table, weights=(1, 3), share=0.5).collect()]
     assert len(set(mixed) - {text for _, text, _ in rows}) <= 2 and 0 < len(mixed) < 400
+    taken = mixing.take_words(table, weights=(1, 3), share=0.5).groupBy("source").agg(F.sum("taken"), F.first("target"))
+    assert all(abs(words - target) <= 1 for _, words, target in taken.collect())
 
 
 def test_packing_is_a_round_trip(docs, texts, nothing):
@@ -135,6 +135,18 @@ def test_packing_is_a_round_trip(docs, texts, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_packing_of_long_texts_and_short_sequences(spark):
+    """A text of over a million blanks, a long word, and sequences shorter than the usual distance of cuts."""
+    rows = [(1, "a" + " " * 1_200_000 + "b"), (2, "x" * 50_000), (3, "no sentence ends here " * 40)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    pieces = packing.pack_documents(table.coalesce(1), length=16).collect()
+    assert max(row.offset + len(row.ids) // 4 for row in pieces) == 16
+    sizes = Counter()
+    for row in pieces:
+        sizes[row.doc_id] += len(row.ids) // 4
+    assert all(sizes[row.doc_id] == row.doc_tokens for row in pieces) and sizes[1] > 1_200_000
+
+
 def test_windows_are_the_cheapest():
     draw = random.Random(4)
     for _ in range(50):
@@ -247,6 +259,11 @@ def test_neighbours_recall(spark):
         hits += len(set(best) & set(near.vec_id))
     assert hits >= 0.9 * 20 * 30
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+    few = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (3, [0.0, 1.0]), (None, [9.0, 9.0])]
+    few = neighbours.nearest_neighbours(spark.createDataFrame(few, "vec_id bigint, embedding array<float>"), F.lit(True), k=2)
+    assert sorted((row.query_id, row["rank"], row.vec_id) for row in few.collect()) == [
+        (1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 1), (3, 2, 2)
+    ]
 
 
 def test_toxicity_learns_pairs(spark, nothing):
@@ -266,6 +283,29 @@ def test_toxicity_learns_pairs(spark, nothing):
     assert toxicity.score(nothing, toxicity.fit_on(nothing, table.limit(0))).count() == 0
 
 
+def test_toxicity_learns_pairs_of_words_that_are_harmless_alone(spark):
+    """Made-up labels: "rude" and "group" stand as often in harmless texts, but together only in toxic ones."""
+    for size in (80, 2000):
+        draw = random.Random(size)
+        filler = [f"w{i}" for i in range(50)]
+        signs = [(["rude", "group"], 1), (["other", "words"], 1), (["rude"], 0), (["group"], 0)]
+        made_up = [(" ".join(draw.sample(filler, 8) + words), toxic) for words, toxic in draw.choices(signs, k=2 * size)]
+        sets, labels = [toxicity.terms(text.encode()) for text, _ in made_up], np.array([toxic for _, toxic in made_up], float)
+        machine = toxicity.fit(sets[:size], labels[:size])
+        assert ((machine.margins(sets[size:]) >= 0) == (labels[size:] == 1)).mean() > 0.97
+
+
+def test_toxicity_sums_all_pairs():
+    noise = np.random.default_rng(2)
+    known = np.arange(0, 60, 2, dtype=np.uint32)
+    machine = toxicity.FactorizationMachine(known, 0.3, noise.normal(size=30), noise.normal(size=(30, 4)))
+    sets = [noise.choice(60, size, replace=False).astype(np.uint32) for size in (0, 1, 7, 30)]
+    for text, margin in zip(sets, machine.margins(sets), strict=True):
+        own = [int(term) // 2 for term in text if term % 2 == 0]
+        pairs = sum(machine.vectors[a] @ machine.vectors[b] for i, a in enumerate(own) for b in own[:i])
+        assert math.isclose(margin, 0.3 + machine.weights[own].sum() + pairs, abs_tol=1e-9)
+
+
 def test_language_model(docs, texts, nothing):
     held_out = F.col("doc_id") % 5 == 0
     rows = language_model.score_texts(docs, held_out).collect()
@@ -281,6 +321,43 @@ def test_language_model(docs, texts, nothing):
     assert language_model.score_texts(nothing, held_out).count() == 0
 
 
+def plain_counts(model: language_model.Model, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Expected transitions and emissions of one chain, by the unscaled forward-backward recursion."""
+    states = len(model.move)
+    ahead, back = [np.full(states, 1 / states) * model.emit[:, symbols[0]]], [np.ones(states)]
+    for symbol in symbols[1:]:
+        ahead.append(ahead[-1] @ model.move * model.emit[:, symbol])
+    for symbol in symbols[:0:-1]:
+        back.append(model.move @ (model.emit[:, symbol] * back[-1]))
+    back, whole = back[::-1], ahead[-1].sum()
+    moves, emits = np.zeros((states, states)), np.zeros((states, language_model.END + 1))
+    for t, symbol in enumerate(symbols):
+        if symbol != language_model.END:
+            emits[:, symbol] += ahead[t] * back[t] / whole
+        if t:
+            moves += np.outer(ahead[t - 1], model.emit[:, symbol] * back[t]) * model.move / whole
+    return moves, emits
+
+
+def test_only_real_transitions_are_counted():
+    """Five short texts: all their transitions, and none of the places that fill up the last row."""
+    draw = np.random.default_rng(3)
+    texts = [np.array([*draw.integers(0, 40, size), language_model.END], np.uint16) for size in (3, 0, 5, 2, 5)]
+    chain = np.concatenate(texts)
+    model = language_model.Model.first(chain)
+    moves, emits = language_model.expected_counts(model, chain)
+    plain = plain_counts(model, chain)
+    assert math.isclose(moves.sum(), len(chain) - 1, rel_tol=1e-4)
+    assert np.allclose(moves, plain[0], atol=1e-4) and np.allclose(emits, plain[1], atol=1e-4)
+
+
+def test_empty_texts_are_unlikely_after_texts_with_words(spark):
+    rows = [(i, f"word{i % 7} and more words {i}") for i in range(40)] + [(99, "")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(9)
+    scored = language_model.score_texts(table, F.col("doc_id") == 99)
+    assert 10 ** scored.filter("doc_id = 99").first().score < 0.01
+
+
 def test_forward_recursion_is_exact():
     """Texts scored side by side get the sum over all state paths, multiplied out one by one."""
     model = language_model.Model.first(np.arange(50, dtype=np.uint16))
