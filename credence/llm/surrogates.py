@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from functools import lru_cache
-from hashlib import blake2b
+from functools import cache, lru_cache
+from hashlib import blake2b, shake_256
 from math import prod
+from unicodedata import category
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from credence.llm.text import map_batches
 from credence.session import staged
 
-#: Characters that may stand for each other.
+#: Characters that may stand for each other in the commonest scripts; ``alphabet`` covers the others.
 ALPHABETS = (
     "0123456789",
     "aeiou",
@@ -35,18 +36,35 @@ ALPHABETS = (
     "βγδζθκλμνξπρστφχψ",
 )
 HEX = "0123456789abcdef"
-#: Common given names by gender and script.
-GIVEN_NAMES = (
-    "james john robert michael david william richard thomas paul daniel peter hans carlos pierre".split(),
-    "mary linda susan karen anna maria laura emma julia sarah ingrid carmen claire sophie".split(),
-    "иван пётр сергей андрей дмитрий николай олег павел".split(),
-    "анна мария елена ольга наталья ирина татьяна светлана".split(),
+#: Common given names by gender and script; with them, a person is also recognised without a title.
+COMMON_NAMES = (
+    "james john robert michael david william richard thomas paul daniel peter hans carlos pierre "
+    "josé juan luis miguel antonio francisco pedro jorge klaus jürgen stefan wolfgang matthias andreas jean michel "
+    "philippe nicolas andré giovanni marco paolo wei jun ahmed mohammed omar ali raj amit kenji hiroshi".split(),
+    "mary linda susan karen anna maria laura emma julia sarah ingrid carmen claire sophie "
+    "patricia jennifer elizabeth barbara margaret ana isabel lucía josefa ursula monika petra sabine katharina "
+    "françoise isabelle nathalie camille giulia chiara francesca mei ling fatima aisha leila priya yuki sakura".split(),
+    "иван пётр сергей андрей дмитрий николай олег павел алексей михаил владимир юрий".split(),
+    "анна мария елена ольга наталья ирина татьяна светлана екатерина юлия людмила вера".split(),
 )
+#: Beginnings and endings of further given names, by gender and script as above.
+NAME_PARTS = (
+    ("al ar ber bran cor dar ed er fal gar har im jar kel lor mar nor os per ral san tor ul vin wal".split(), "win mund rik bert dan fred gar ton mar lin vard nold".split()),
+    ("al am bel bri cor dal el er fel gal hel il jes kar lor mar nor or per ros sel tam ul ver wil".split(), "ina ette elle iana inda essa ora ita ela issa ona ula".split()),
+    ("бор влад яр мир свят рост все рад люб добр тих лад гор стан вяч".split(), "омир ослав огор идар имир ислав омил обор".split()),
+    ("бор влад яр мир свят рост рад люб добр тих лад гор стан вяч сне".split(), "омила ослава ина иана елина идара алина уша".split()),
+)
+#: All names that replace each other.
+GIVEN_NAMES = tuple(
+    sorted({*common, *(start + end for start in starts for end in ends)})
+    for common, (starts, ends) in zip(COMMON_NAMES, NAME_PARTS, strict=True)
+)
+GIVEN_SETS = tuple(map(frozenset, GIVEN_NAMES))
 TITLES = (
     "Mr Mrs Ms Miss Dr Prof Sir Herr Frau Señor Señora Sr Sra Monsieur Madame Mme Господин Госпожа".split()
 )
 ENTITY = re.compile(
-    r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
+    r"(?P<email>(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+)"
     r"|(?i:\b(?:token|secret|passw(?:or)?d|api[_-]?key)\b\W{1,5})(?P<secret>[A-Za-z0-9+/_-]{16,})"
     r"|(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))"
     r"|(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b)"
@@ -59,7 +77,7 @@ TITLE = rf"(?:{'|'.join(TITLES)})\b"
 PARTICLES = "von van der den de del della di da do dos du la le zu zur bin al el".split()
 #: A capitalised word or an initial, after the particles that belong to it.
 NAME = rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,3}}(?!{TITLE})[{UPPER}](?:\.(?= ?[{UPPER}])|(?:['’]?[^\W\d_])*)"
-GIVEN = "|".join(form for names in GIVEN_NAMES for name in names for form in (name.title(), name.upper()))
+GIVEN = "|".join(form for names in COMMON_NAMES for name in names for form in (name.title(), name.upper()))
 #: All names after one or more titles, or a common given name and the names after it.
 PERSON = re.compile(
     rf"\b(?=[{UPPER}])(?:(?:{TITLE}(?:\.? |\.))+|(?=(?:{GIVEN})[ -]{NAME}))(?P<person>{NAME}(?:[ -]?(?<=[ .-]){NAME})*)"
@@ -69,38 +87,84 @@ LETTERS = re.compile(r"[^\W\d_]+")
 SIGN = re.compile(r"[@\d]|(?i:token|secret|passw|api[_-]?key)")
 
 
-def permuted(key: bytes, kind: str, values: list[int], sizes: list[int]) -> list[int]:
-    """A keyed permutation of all value lists in which value i lies below sizes[i].
+@lru_cache(maxsize=4096)
+def _circle(key: bytes, kind: str, size: int) -> tuple[list[int], list[int]]:
+    """Small numbers in a keyed order, and the place of each."""
+    order = sorted(range(size), key=lambda value: blake2b(f"{kind} {size} {value}".encode(), key=key).digest())
+    return order, sorted(range(size), key=order.__getitem__)
+
 
-    The list is one number in two halves; each round shifts one half by a keyed
-    hash of the other, which can always be undone.
+def _shuffled(key: bytes, kind: str, number: int, spans: tuple[int, int], back: bool) -> int:
+    """A keyed permutation of the numbers below the product of ``spans``, or its inverse.
+
+    Each round shifts one half of the number by a keyed hash of the other.
     """
-    middle = len(values) // 2
-    spans = prod(sizes[:middle]), prod(sizes[middle:])
-    halves = [0, 0]
-    for i, (value, size) in enumerate(zip(values, sizes, strict=True)):
-        halves[i >= middle] = halves[i >= middle] * size + value
-    for turn in range(8):
+    halves = list(divmod(number, spans[1]))
+    for turn in range(7, -1, -1) if back else range(8):
         side = turn % 2
         seed = f"{kind} {turn} {spans} {halves[1 - side]}".encode()
         shift = int.from_bytes(blake2b(seed, key=key, digest_size=64).digest())
-        halves[side] = (halves[side] + shift) % spans[side]
+        halves[side] = (halves[side] + (-shift if back else shift)) % spans[side]
+    return halves[0] * spans[1] + halves[1]
+
+
+def permuted(key: bytes, kind: str, values: list[int], sizes: list[int]) -> list[int]:
+    """Another list of values in which value i lies below sizes[i]; one-to-one, and never the same list.
+
+    A key puts all lists in a circle, and each is replaced by the next one.
+    """
+    number, total = 0, prod(sizes)
+    for value, size in zip(values, sizes, strict=True):
+        number = number * size + value
+    if total <= 1024:
+        order, place = _circle(key, kind, total)
+        number = order[(place[number] + 1) % total]
+    else:
+        middle = len(sizes) // 2
+        spans = prod(sizes[:middle]), prod(sizes[middle:])
+        number = _shuffled(key, kind, (_shuffled(key, kind, number, spans, back=False) + 1) % total, spans, back=True)
     out = []
-    for i in range(len(values) - 1, -1, -1):
-        halves[i >= middle], value = divmod(halves[i >= middle], sizes[i])
+    for size in reversed(sizes):
+        number, value = divmod(number, size)
         out.append(value)
     return out[::-1]
 
 
-def reshaped(key: bytes, kind: str, text: str, alphabets: tuple[str, ...] = ALPHABETS) -> str:
+def _has_capital(character: str) -> bool:
+    return character != character.upper() and character.upper().lower() == character
+
+
+@cache
+def alphabet(character: str) -> str:
+    """What may stand for a small letter or digit: in every script, characters of its kind near it; else nothing."""
+    known = next((letters for letters in ALPHABETS if character in letters), "")
+    kind = category(character)
+    if known or kind[0] not in "LN":
+        return known
+    start = ord(character) - int(character) if kind == "Nd" else ord(character) & ~127
+    near = map(chr, range(start, start + (10 if kind == "Nd" else 128)))
+    listed = "".join(ALPHABETS)
+    return "".join(
+        c for c in near if category(c) == kind and _has_capital(c) == _has_capital(character) and c not in listed
+    )
+
+
+def reshaped(key: bytes, kind: str, text: str, letters: Callable[[str], str] = alphabet) -> str:
     """``text`` with its letters and digits permuted within their alphabets; case and other characters stay."""
-    lower = [c.lower() if c in (c.lower(), c.lower().upper()) else "" for c in text]  # "" if case would not come back
-    places = [(i, next((a for a in alphabets if c and c in a), "")) for i, c in enumerate(lower)]
-    places = [(i, alphabet) for i, alphabet in places if alphabet]
-    values = permuted(key, kind, [a.index(text[i].lower()) for i, a in places], [len(a) for _, a in places])
     out = list(text)
-    for (i, alphabet), value in zip(places, values, strict=True):
-        out[i] = alphabet[value].upper() if text[i].isupper() else alphabet[value]
+    small = [c.lower() if len(c.lower()) == 1 and c.lower().upper() == c else c for c in text]
+    places = [(i, letters(c)) for i, c in enumerate(small) if letters(c)]
+    first, rest = places[:32], places[32:]
+    values = permuted(key, kind, [near.index(small[i]) for i, near in first], [len(near) for _, near in first])
+    if rest:  # each further character is shifted by a keyed amount that depends on the first ones
+        seed = blake2b(f"{kind} {[small[i] for i, _ in first]}".encode(), key=key).digest()
+        shifts = memoryview(shake_256(seed).digest(4 * len(rest))).cast("I")
+        values += [
+            (near.index(small[i]) + 1 + shift % max(len(near) - 1, 1)) % len(near)
+            for (i, near), shift in zip(rest, shifts, strict=True)
+        ]
+    for (i, near), value in zip(places, values, strict=True):
+        out[i] = near[value] if small[i] == text[i] else near[value].upper()
     return "".join(out)
 
 
@@ -166,15 +230,15 @@ def _iban(key: bytes, text: str) -> str:
 
 
 def _is_given(word: str) -> bool:
-    return word in (word.title(), word.upper()) and any(word.lower() in names for names in GIVEN_NAMES)
+    return word in (word.title(), word.upper()) and any(word.lower() in names for names in GIVEN_SETS)
 
 
 def _name(key: bytes, word: str) -> str:
     """A given name becomes another one of its gender and script; other names are reshaped."""
     if _is_given(word):
-        number, names = next((i, names) for i, names in enumerate(GIVEN_NAMES) if word.lower() in names)
-        step = 1 + blake2b(b"%d" % number, key=key).digest()[0] % (len(names) - 1)
-        name = names[(names.index(word.lower()) + step) % len(names)]
+        number = next(i for i, names in enumerate(GIVEN_SETS) if word.lower() in names)
+        names = GIVEN_NAMES[number]
+        name = names[permuted(key, f"given {number}", [names.index(word.lower())], [len(names)])[0]]
         return name.upper() if word.isupper() else name.title()
     if word.lower().endswith(("а", "я")):  # marks a woman's surname
         return walked(word, lambda old: reshaped(key, "name", old[:-1]) + old[-1], lambda new: not _is_given(new))
@@ -193,7 +257,7 @@ def _is_hex(text: str) -> bool:
 def _secret(key: bytes, text: str) -> str:
     if not _is_hex(text):
         return walked(text, lambda old: reshaped(key, "secret", old), lambda new: not _is_hex(new))
-    new = walked(text.lower(), lambda old: reshaped(key, "hex", old, (HEX,)), _is_hex)
+    new = walked(text.lower(), lambda old: reshaped(key, "hex", old, lambda c: HEX), _is_hex)
     return new.upper() if text.isupper() else new
 
 
