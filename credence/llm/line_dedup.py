@@ -26,7 +26,7 @@ from credence.llm.components import components
 from credence.llm.text import as_bytes, map_batches
 from credence.session import staged
 
-#: In shorter lines (in bytes) a few edits make another word, so these repeat a line only if they equal it.
+#: In shorter lines (in characters) a few edits make another word, so these repeat a line only if they equal it.
 LEAST = 20
 #: A task receives two rows of 2 ** 27 bits that tell which index entries several lines share.
 ROW_BITS = 27
@@ -137,6 +137,11 @@ def letters(line: bytes) -> np.ndarray:
     return np.bincount(characters(line) & 63, minlength=64).astype(np.int32)
 
 
+def _takes_edits(line: bytes) -> bool:
+    """Whether a line is long enough to repeat one that differs from it, in any script."""
+    return len(line) >= LEAST and (line.isascii() or len(line.decode()) >= LEAST)
+
+
 def _lines(text: bytes) -> list[tuple[int, bytes]]:
     """Place and content of the lines; blank ones only set paragraphs apart and are no content to repeat."""
     return [(at, line) for at, line in enumerate(text.split(b"\n")) if line.strip()]
@@ -148,7 +153,7 @@ def _number(line: bytes) -> int:
 
 def _members(texts: list[bytes], edits: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The distinct lines long enough for edits, and every index entry: line number in the list, bucket."""
-    lines = list({line for text in texts for _, line in _lines(text) if len(line) >= LEAST})
+    lines = list({line for text in texts for _, line in _lines(text) if _takes_edits(line)})
     found = [keyed_parts(line, edits) for line in lines]
     buckets = np.array([bucket for parts in found for bucket in parts], np.uint64)
     return lines, np.repeat(np.arange(len(lines)), [len(parts) for parts in found]), buckets
@@ -239,7 +244,7 @@ def near_standing(docs: DataFrame, edits: int) -> DataFrame:
                 batch["key"].to_pylist(), batch["doc_id"].to_pylist(), as_bytes(batch["text"]), strict=True
             )
             for at, line in _lines(text)
-            if len(line) >= LEAST
+            if _takes_edits(line)
         ]
         items = np.array([row[3] for row in found], np.uint64)
         found = [found[i] for i in np.flatnonzero(is_set(bitmap.value, items >> np.uint64(64 - ROW_BITS)))]
@@ -285,8 +290,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     """``docs`` without lines that repeat an earlier one, and ``removed_lines``, their number.
 
     In the order of doc_id and place, a line stays unless it is within ``edits``
-    edits (characters) of one that stays.  Lines under 20 bytes
-    go only if they equal an earlier one, blank lines always stay.  Every document is returned, with an empty text if all its lines
+    edits (characters) of one that stays.  Lines under 20
+    characters go only if they equal an earlier one, blank lines always stay.  Every document is returned, with an empty text if all its lines
     were repeats; a NULL text stays NULL.  Rows with equal id and text count as
     one row.  A column named removed_lines is replaced.
     """

@@ -242,6 +242,15 @@ def test_repeated_lines(spark, docs, nothing):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_lines_of_equal_length_are_treated_alike_in_every_script(spark):
+    letters = {"en": "abcdefghij klmnop qrstuvw", "zh": "数据模型训练语言文本清洗去重质量评估采样混合打包编码词"}
+    for size, edited in ((19, False), (22, True)):
+        rows = [(i, name, line[:size]) for i, (name, line) in enumerate(letters.items())]
+        rows += [(i + 10, name, line[:4] + "Ω" + line[5:size]) for i, name, line in rows for line in [letters[name]]]
+        kept = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, lang string, text string"))
+        assert {row.doc_id for row in kept.collect() if row.removed_lines} == ({10, 11} if edited else set())
+
+
 def test_neighbours_recall(spark):
     noise = np.random.default_rng(1)
     vectors = noise.normal(size=(3000, 16)).astype(np.float32)
@@ -409,6 +418,35 @@ def test_no_two_spellings_share_a_surrogate(spark):
     assert surrogates.replace_checked(rows, b"key").select("text").distinct().count() == len(texts)
 
 
+def test_no_entity_keeps_its_original_in_any_script():
+    """The personal data is made up for the test."""
+    for text in (
+        "张伟@example.com", "Иван.Петров@почта.рф", "+٤٩ ٣٠ ١٢٣٤ ٥٦٧٨", "Mr Li", "Mrs Wu", "Dr Αθηνά Παππά",
+        "Herr Þórður Guðmundsson", "Mr Õ Ng", "नमन@example.in", "We met José Ñuñez", "Wei Zhang came",
+    ):
+        for key in (b"a", b"b", b"c", b"d", b"e"):
+            new, found = surrogates.replace_entities(key, text)
+            assert found and all(old != surrogate for _, old, surrogate in found)
+            account = text.partition("@")[0]
+            assert "@" not in text or not set(new.partition("@")[0]) >= set(account)
+    lists = [[3], [20], [4, 3], [11, 11, 11, 11]]
+    for sizes in lists:
+        every = list(np.ndindex(*sizes))
+        after = [tuple(surrogates.permuted(b"k", "x", list(values), sizes)) for values in every]
+        assert set(after) == set(every) and all(a != b for a, b in zip(every, after, strict=True))
+    assert len({surrogates._name(b"%d" % key, "John") for key in range(300)}) > 100
+
+
+def test_long_words_take_little_time():
+    """Made-up words of a megabyte, as encoded files have them."""
+    import time
+
+    for text in ("aB3" * 350_000, "key-" * 250_000 + "@", "1234567" * 150_000, "secret: " + "Zz9" * 300_000):
+        start = time.process_time()
+        surrogates.replace_entities(b"key", text)
+        assert time.process_time() - start < 3
+
+
 def test_secrets_of_letters_only_are_replaced():
     """The secrets are made up for the test."""
     for text in ("password: correct-horse-battery", "API_KEY=abcdefghijklmnopqrst"):
