@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -34,17 +33,22 @@ PAIR = 1 << 16
 
 
 class Vocabulary(NamedTuple):
-    """A token's bytes and decimal id, by id."""
+    """A token's bytes, their number, and its decimal id, by id."""
 
     tokens: list[bytes]
+    sizes: np.ndarray
     names: list[str]
 
+    @classmethod
+    def of(cls, tokens: list[bytes]) -> Vocabulary:
+        return cls(tokens, np.array([len(token) for token in tokens]), [str(i) for i in range(len(tokens))])
+
 
 @cache
 def byte_vocabulary(folder: str | None) -> Vocabulary:
     """The byte-level tokenizer's tokens."""
     tokens = {rank: token for token, rank in token_ranks(folder).items()} | {at: name.encode() for name, at in SPECIAL.items()}
-    return Vocabulary([tokens[i] for i in range(len(tokens))], [str(i) for i in range(len(tokens))])
+    return Vocabulary.of([tokens[i] for i in range(len(tokens))])
 
 
 @cache
@@ -56,7 +60,7 @@ def piece_model(folder: str | None) -> tuple[sentencepiece.SentencePieceProcesso
         bytes([int(piece[3:-1], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
         for i, piece in enumerate(pieces)
     ]
-    return model, Vocabulary(tokens, [str(i) for i in range(len(tokens))])
+    return model, Vocabulary.of(tokens)
 
 
 def linked(left: list[int], right: list[int]) -> Iterator[tuple[int, int]]:
@@ -72,33 +76,11 @@ def linked(left: list[int], right: list[int]) -> Iterator[tuple[int, int]]:
             j += 1
 
 
-class Aligned(NamedTuple):
-    """The groups of a text (slices of both id lists), and the index pairs of all links."""
-
-    groups: list[tuple[int, int, int, int]]
-    links: tuple[list[int], list[int]]
-
-
-def align(left: list[int], right: list[int]) -> Aligned:
-    """Align tokens given the cumulative byte ends of both lists, which have the same last end."""
-    at_left, at_right = {end: i for i, end in enumerate(left, 1)}, {end: i for i, end in enumerate(right, 1)}
+def common_cuts(left: list[int], right: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes at which both token lists can be cut, 0 and their lengths included, given their cumulative byte ends."""
+    at_left, at_right = dict(zip(left, range(1, len(left) + 1))), dict(zip(right, range(1, len(right) + 1)))
     common = sorted(at_left.keys() & at_right.keys())
-    lefts, rights = [0, *map(at_left.__getitem__, common)], [0, *map(at_right.__getitem__, common)]
-    groups = list(zip(lefts, lefts[1:], rights, rights[1:], strict=False))
-    of_left: list[int] = []
-    of_right: list[int] = []
-    for a, b, c, d in groups:
-        if b - a == 1:  # one token overlaps all those of the other side
-            of_left += [a] * (d - c)
-            of_right += range(c, d)
-        elif d - c == 1:
-            of_left += range(a, b)
-            of_right += [c] * (b - a)
-        else:
-            for i, j in linked(left[a:b], right[c:d]):
-                of_left.append(a + i)
-                of_right.append(c + j)
-    return Aligned(groups, (of_left, of_right))
+    return np.array([0, *map(at_left.__getitem__, common)]), np.array([0, *map(at_right.__getitem__, common)])
 
 
 def _aligned_text(text: str, folder: str | None) -> dict[str, object]:
@@ -109,16 +91,29 @@ def _aligned_text(text: str, folder: str | None) -> dict[str, object]:
     first, (model, second) = byte_vocabulary(folder), piece_model(folder)
     digest, pairs, sizes = sha256(), [], np.zeros(3, np.int64)
     for part in stretches(f" {text}"):
-        left, right = encode(part, folder, plain=True), model.encode(part[1:])  # the model puts a blank in front
-        tokens = [*map(first.tokens.__getitem__, left)], [*map(second.tokens.__getitem__, right)]
-        if any(b"".join(side) != part.encode() for side in tokens):
+        ids = encode(part, folder, plain=True), model.encode(part[1:])  # the model puts a blank in front
+        whole = part.encode()
+        if any(b"".join(map(side.tokens.__getitem__, own)) != whole for side, own in zip((first, second), ids, strict=True)):
             return none
-        groups, links = align(*(list(accumulate(map(len, side))) for side in tokens))
-        names = [*map(first.names.__getitem__, left)], [*map(second.names.__getitem__, right)]
-        written = ";".join([f"{','.join(names[0][a:b])}|{','.join(names[1][c:d])}" for a, b, c, d in groups])
-        digest.update((";" * bool(pairs) + written).encode())
-        pairs.append(np.array(left, np.int64)[links[0]] * PAIR + np.array(right, np.int64)[links[1]])
-        sizes += len(left), len(right), len(groups)
+        left, right = map(np.array, ids)
+        ends = first.sizes[left].cumsum().tolist(), second.sizes[right].cumsum().tolist()
+        lefts, rights = common_cuts(*ends)
+        # Most groups are one token on either side; the others are then put in their place.
+        heads = left[lefts[:-1]], right[rights[:-1]]
+        names = map(first.names.__getitem__, heads[0].tolist()), map(second.names.__getitem__, heads[1].tolist())
+        written = list(map("|".join, zip(*names, strict=True)))
+        single = (np.diff(lefts) == 1) & (np.diff(rights) == 1)
+        pairs.append(heads[0][single] * PAIR + heads[1][single])
+        linked_ids: list[int] = []
+        several = np.flatnonzero(~single)
+        edges = (cuts.tolist() for cuts in (lefts[several], lefts[several + 1], rights[several], rights[several + 1]))
+        for group, a, b, c, d in zip(several.tolist(), *edges, strict=True):
+            own, other = ids[0][a:b], ids[1][c:d]
+            written[group] = f"{','.join(map(str, own))}|{','.join(map(str, other))}"
+            linked_ids += [own[i] * PAIR + other[j] for i, j in linked(ends[0][a:b], ends[1][c:d])]
+        digest.update((";" * any(sizes) + ";".join(written)).encode())
+        pairs.append(np.array(linked_ids, np.int64))
+        sizes += len(left), len(right), len(written)
     links = np.sort(np.concatenate(pairs)).astype(np.uint32)
     figures = dict(zip(("n_a", "n_b", "n_groups"), sizes.tolist(), strict=True))
     return figures | {"n_links": len(links), "groups": digest.hexdigest(), "pairs": links.tobytes()}
