@@ -110,7 +110,10 @@ def _aligned_text(text: str, folder: str | None) -> dict[str, object]:
         for group, a, b, c, d in zip(several.tolist(), *edges, strict=True):
             own, other = ids[0][a:b], ids[1][c:d]
             written[group] = f"{','.join(map(str, own))}|{','.join(map(str, other))}"
-            linked_ids += [own[i] * PAIR + other[j] for i, j in linked(ends[0][a:b], ends[1][c:d])]
+            if len(own) == 1 or len(other) == 1:  # the one token overlaps all those of the other side
+                linked_ids += [x * PAIR + y for x in own for y in other]
+            else:
+                linked_ids += [own[i] * PAIR + other[j] for i, j in linked(ends[0][a:b], ends[1][c:d])]
         digest.update((";" * any(sizes) + ";".join(written)).encode())
         pairs.append(np.array(linked_ids, np.int64))
         sizes += len(left), len(right), len(written)
