@@ -14,16 +14,26 @@ from pyspark.sql import functions as F
 PART = float(1 << 20)
 
 
-def exact_sum(column: str) -> Column:
-    """Sum of a column of finite doubles; NULL without values."""
+def _part_sums(column: str) -> tuple[Column, Column, Column]:
+    """Sums of the integer part and of the two finer parts."""
     value = F.col(column)
     whole = F.floor(value)
     finer = (value - whole) * PART
     first = F.floor(finer)
-    second = F.floor((finer - first) * PART)
-    return F.sum(whole) + F.sum(first) / PART + F.sum(second) / PART**2
+    return F.sum(whole), F.sum(first), F.sum(F.floor((finer - first) * PART))
+
+
+def exact_sum(column: str) -> Column:
+    """Sum of a column of finite doubles; NULL without values."""
+    whole, first, second = _part_sums(column)
+    return whole + first / PART + second / PART**2
 
 
 def exact_mean(column: str) -> Column:
-    """Mean of a column of finite doubles; NULL without values."""
-    return exact_sum(column) / F.nullif(F.count(column), F.lit(0))
+    """Mean of a column of finite doubles; NULL without values.
+
+    Each part is divided by itself, so any number of equal values has the same mean.
+    """
+    number = F.nullif(F.count(column), F.lit(0))
+    whole, first, second = _part_sums(column)
+    return whole / number + first / number / PART + second / number / PART**2

@@ -77,6 +77,15 @@ def _sort_key(row):
     return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
 
 
+def _close(actual, expected, rel: float) -> bool:
+    """Equal, floats to a relative tolerance, also inside arrays."""
+    if isinstance(actual, tuple) and isinstance(expected, tuple):
+        return len(actual) == len(expected) and all(_close(a, e, rel) for a, e in zip(actual, expected, strict=True))
+    if isinstance(actual, float) and isinstance(expected, (float, int)):
+        return math.isclose(actual, float(expected), rel_tol=rel, abs_tol=1e-9)
+    return actual == expected
+
+
 def assert_same_rows(actual_rows, expected_rows, columns, rel=1e-9):
     """Compare two row multisets, order-free, floats to a relative tolerance."""
     assert len(actual_rows) == len(expected_rows), (len(actual_rows), len(expected_rows))
@@ -84,10 +93,7 @@ def assert_same_rows(actual_rows, expected_rows, columns, rel=1e-9):
     e = sorted((tuple(_norm(v) for v in r) for r in expected_rows), key=_sort_key)
     for ra, re_ in zip(a, e):
         for name, va, ve in zip(columns, ra, re_):
-            if isinstance(va, float) and isinstance(ve, (float, int)) and ve is not None:
-                assert math.isclose(va, float(ve), rel_tol=rel, abs_tol=1e-9), (name, ra, re_)
-            else:
-                assert va == ve, (name, ra, re_)
+            assert _close(va, ve, rel), (name, ra, re_)
 
 
 def compare_with_sql(df, sql: str, folder: str, rel: float = 1e-9):
