@@ -11,7 +11,9 @@ from credence.operators import quality
 from credence.operators.diff import diff_by_key
 from credence.operators.split import is_holdout
 from credence.plans import credit, model
-from credence.plans.refresh import refresh_features
+from credence.plans.refresh import refresh_features, refresh_snapshot
+from credence.session import new_work_dir
+from credence.sources import snapshots
 from credence.sources.catalog import load_catalog
 from tests.conftest import assert_same_rows, table_folder
 
@@ -68,6 +70,39 @@ def test_refresh_adds_new_applications(spark):
     assert_same_rows([tuple(r) for r in refreshed.collect()], [tuple(r) for r in full.collect()], full.columns)
 
 
+def test_refreshed_snapshot_writes_only_the_parts_of_affected_clients(spark):
+    tables = load_catalog(spark, table_folder("sf0.001"))
+    client = tables["bureau"].agg(F.min("SK_ID_CURR")).first()[0]
+    nameless = tables["application"].limit(1).withColumn("SK_ID_CURR", F.lit(None).cast("bigint"))
+    arrived = {"bureau": tables["bureau"].where(F.col("SK_ID_CURR") == client), "application": nameless}
+    stored = tables | {"bureau": tables["bureau"].where(F.col("SK_ID_CURR") != client)}
+    root = new_work_dir(spark, "refresh")
+    old = snapshots.write_snapshot(
+        spark,
+        root,
+        "2024-05-01",
+        lambda: credit.fit_category_vocabulary(tables["application"]),
+        lambda vocabulary: credit.feature_table(stored, vocabulary),
+        key="SK_ID_CURR",
+    )
+    new = refresh_snapshot(spark, root, "2024-05-01", "2024-05-02", stored, arrived)
+    keys = spark.createDataFrame([(client,), (None,)], "SK_ID_CURR bigint")
+    changed = {row[0] for row in keys.select(snapshots.part_of("SK_ID_CURR", len(old.parts))).collect()}
+    assert {i for i, (a, b) in enumerate(zip(old.parts, new.parts, strict=True)) if a != b} == changed
+    current = tables | {"application": tables["application"].unionByName(nameless)}
+    full = credit.feature_table(current, new.vocabulary)
+    assert new.features.columns == full.columns
+    assert_same_rows([tuple(r) for r in new.features.collect()], [tuple(r) for r in full.collect()], full.columns)
+    same = refresh_snapshot(spark, root, "2024-05-02", "2024-05-03", current, {})
+    assert same.parts == new.parts and same.features.count() == new.features.count()
+
+
+def test_snapshot_of_an_empty_table_keeps_its_columns(spark):
+    none = spark.createDataFrame([], "k bigint, v double")
+    snap = snapshots.write_snapshot(spark, new_work_dir(spark, "empty"), "2024-05-01", lambda: none, lambda _: none, key="k")
+    assert snap.features.dtypes == none.dtypes and snap.features.count() == 0 and not any(snap.parts)
+
+
 def test_diff_reports_added_removed_and_changed_columns(spark):
     old = spark.createDataFrame([(1, 1.0, "a"), (2, None, "b"), (3, 3.0, None)], "k bigint, x double, y string")
     new = spark.createDataFrame([(1, 1.0, "a"), (2, 2.0, "b"), (4, 4.0, "d"), (3, 3.0, None)], "k bigint, x double, y string")
