@@ -7,20 +7,32 @@ projections from near to far and checks each vector there in full.  It stops
 when the next leaf lies so far out that a better neighbour would be there only
 with a small, chosen probability.
 
+Tables of more than one block are divided by a coarse tree over the same
+projections.  A query is searched in its own block first; what it finds there
+bounds the distance of the other blocks that can still hold a neighbour, and it
+is sent to those alone.
+
 The largest inner product becomes the smallest distance once every vector has
 one more coordinate that lifts it to the block's greatest length.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from credence.llm.text import map_batches
+from credence.session import staged
+
+#: Vectors that the coarse tree is fitted on, and its most levels; every vector is then placed.
+SAMPLE, LEVELS = 1 << 16, 12
 #: Projected dimensions, vectors in a leaf, and the chance that a neighbour at the current bound is still found.
 DIMENSIONS, LEAF, SURE = 8, 128, 0.98
 
@@ -31,15 +43,24 @@ def chi_square(share: float, freedom: int) -> float:
     return freedom * (1 - part + NormalDist().inv_cdf(share) * part**0.5) ** 3
 
 
+def weights(size: int) -> np.ndarray:
+    """The projection of vectors of ``size`` components; the last row belongs to the lifting coordinate."""
+    return np.random.default_rng(11).normal(size=(size + 1, DIMENSIONS))
+
+
+def projected(vectors: np.ndarray, reach: float) -> np.ndarray:
+    """Stored vectors in few dimensions, each lifted to the squared length ``reach``."""
+    lifted = np.sqrt(np.maximum(reach - (vectors**2).sum(axis=1), 0))
+    return vectors @ (own := weights(vectors.shape[1]))[:-1] + lifted[:, None] * own[-1]
+
+
 class ProjectedTree:
     """One block of vectors, ordered by the leaves of a kd-tree over their projections."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        lengths = (vectors**2).sum(axis=1)
-        self.reach = lengths.max()
-        self.weights = np.random.default_rng(11).normal(size=(vectors.shape[1] + 1, DIMENSIONS))
-        lifted = np.sqrt(self.reach - lengths)
-        low = vectors @ self.weights[:-1] + lifted[:, None] * self.weights[-1]
+        self.reach = (vectors**2).sum(axis=1).max()
+        self.weights = weights(vectors.shape[1])
+        low = projected(vectors, self.reach)
         order, leaves, open_ = np.arange(len(ids)), [], [(0, len(ids))]
         while open_:
             start, end = open_.pop()
@@ -121,28 +142,122 @@ def _searched(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBa
             )
 
 
+class CoarseTree(NamedTuple):
+    """Halvings of the projected space: the axis and the cut of every inner node, level by level."""
+
+    axes: np.ndarray
+    cuts: np.ndarray
+
+    @classmethod
+    def fit(cls, low: np.ndarray, levels: int) -> CoarseTree:
+        """Halve the widest axis of each node at its median."""
+        axes, cuts, nodes = [], [], [low]
+        for _ in range(levels):
+            below = []
+            for part in nodes:
+                axis = int(np.ptp(part, axis=0).argmax()) if len(part) else 0
+                cut = float(np.median(part[:, axis])) if len(part) else 0.0
+                axes.append(axis)
+                cuts.append(cut)
+                below += [part[part[:, axis] <= cut], part[part[:, axis] > cut]]
+            nodes = below
+        return cls(np.array(axes, np.int64), np.array(cuts))
+
+    def leaf(self, low: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(low), np.int64)
+        for _ in range(len(self.axes).bit_length()):
+            node = 2 * node + 1 + (low[np.arange(len(low)), self.axes[node]] > self.cuts[node])
+        return node - len(self.axes)
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["embedding"].flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(batch.num_rows, -1)
+
+
+def divided(usable: DataFrame, number: int, block: int) -> tuple[DataFrame, float]:
+    """One row per vec_id with its projection ``low`` and its ``block`` of near vectors, and the greatest squared length.
+
+    A leaf of the coarse tree with too many vectors, such as those that are
+    equal, is dealt out to several blocks.
+    """
+    rows = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.max("is_query").alias("is_query"))
+    rows = staged(rows, "vectors")
+    length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    reach = rows.agg(F.max(length)).first()[0]
+    some = rows.filter(F.pmod(F.xxhash64("vec_id"), F.lit(number)) < SAMPLE).select("embedding").limit(2 * SAMPLE)
+    sample = projected(np.array([*map(list, some.toPandas()["embedding"])], np.float64), reach)
+    tree = CoarseTree.fit(sample, min(math.ceil(math.log2(number / block)), LEVELS))
+
+    def place(batch: pa.RecordBatch) -> dict[str, object]:
+        low = projected(_matrix(batch), reach)
+        return {name: batch[name] for name in batch.schema.names} | {"low": list(low), "leaf": tree.leaf(low)}
+
+    kind = dict(rows.dtypes)["embedding"]
+    schema = f"vec_id bigint, embedding {kind}, is_query boolean, low array<double>, leaf bigint"
+    placed = staged(map_batches(rows, place, schema), "placed-vectors")
+    parts = placed.groupBy("leaf").agg(F.ceil(F.count("*") / (2 * block)).alias("parts"))  # a row per leaf at most
+    own = F.struct("leaf", F.pmod(F.hash("vec_id"), F.col("parts")).alias("part"))
+    return placed.join(F.broadcast(parts), "leaf").withColumn("block", F.xxhash64(own)).drop("leaf", "parts"), reach
+
+
+def further_blocks(stored: DataFrame, reach: float, found: DataFrame, k: int) -> DataFrame:
+    """Each query with every other block that can hold a better neighbour than the ``k`` it has ``found`` at home."""
+    ends = [end(F.col("low")[i]) for end in (F.min, F.max) for i in range(DIMENSIONS)]
+    boxes = stored.groupBy("block").agg(F.array(*ends).alias("box")).toPandas()  # a row per block of thousands of vectors
+    blocks, box = boxes["block"].to_numpy(), np.array([*map(list, boxes["box"])])
+    least, most, sure = box[:, :DIMENSIONS], box[:, DIMENSIONS:], chi_square(SURE, DIMENSIONS)
+
+    def route(batch: pa.RecordBatch) -> dict[str, object]:
+        queries, homes, wide = _matrix(batch), batch["block"].to_numpy(), []
+        worst = batch["worst"].to_numpy(zero_copy_only=False).astype(np.float64)  # NaN: too few found
+        bounds = np.maximum((queries**2).sum(axis=1) + reach - 2 * worst, 0) * sure + 1e-9
+        for at, home, bound in zip(queries @ weights(queries.shape[1])[:-1], homes, bounds, strict=True):
+            apart = (np.maximum(np.maximum(least - at, at - most), 0) ** 2).sum(axis=1)
+            wide.append(blocks[~(apart > bound) & (blocks != home)])
+        return {"vec_id": batch["vec_id"], "embedding": batch["embedding"], "blocks": wide}
+
+    worst = F.when(F.count("*") >= k, F.min("score")).alias("worst")
+    known = found.groupBy(F.col("query_id").alias("vec_id")).agg(worst)
+    asked = stored.filter("is_query").select("vec_id", "embedding", "block").join(known, "vec_id", "left")
+    schema = f"vec_id bigint, embedding {dict(stored.dtypes)['embedding']}, blocks array<bigint>"
+    return map_batches(asked, route, schema).select("vec_id", "embedding", F.explode("blocks").alias("block"))
+
+
+def _search(stored: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` of its block for each row of ``asked``; both hold vec_id, embedding and block."""
+    columns = ["vec_id", "embedding", "block"]
+    return (
+        stored.select(*columns, F.lit(False).alias("is_query"))
+        .unionByName(asked.select(*columns, F.lit(True).alias("is_query")))
+        .repartition("block")
+        .sortWithinPartitions("block", "is_query", "vec_id", "embedding")
+        .mapInArrow(lambda batches: _searched(batches, k), "query_id bigint, vec_id bigint, score double")
+    )
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, block: int = 1 << 14) -> DataFrame:
     """For each query the ``k`` vectors with the largest inner product found, itself left out.
 
     ``vectors``: vec_id and embedding, all of one dimension; ``is_query`` marks
     the rows to search for.  Every vector is indexed, in blocks of about
-    ``block``; only the queries are sent to every block, and a task streams
-    them past its tree.  NULL and zero vectors, and those with NULL or
-    non-finite components, take no part.  Returns query_id, rank (from 1),
-    vec_id, score; ties go to the smaller vec_id.
+    ``block``; a query goes to the blocks that can hold a neighbour, and a task
+    streams queries past its tree.  NULL and zero vectors, and those with NULL or
+    non-finite components, take no part.  Of rows that share a vec_id one
+    counts.  Returns query_id, rank (from 1), vec_id, score; ties go to the
+    smaller vec_id.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.filter(finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull())
     usable = usable.select(F.col("vec_id").cast("bigint"), "embedding", is_query.alias("is_query"))
-    blocks = -(-usable.count() // block) or 1
-    stored = usable.withColumn("is_query", F.lit(False)).withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
-    asked = usable.filter("is_query").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    found = (
-        stored.unionByName(asked)
-        .repartition("block")
-        .sortWithinPartitions("block", "is_query", "vec_id", "embedding")
-        .mapInArrow(lambda batches: _searched(batches, k), "query_id bigint, vec_id bigint, score double")
-    )
+    number = usable.count()
+    if number <= block:
+        stored = usable.withColumn("block", F.lit(0).cast("bigint"))
+        found = _search(stored, stored.filter("is_query"), k)
+    else:
+        stored, reach = divided(usable, number, block)
+        stored = staged(stored, "blocks")
+        at_home = staged(_search(stored, stored.filter("is_query"), k), "found-at-home")
+        found = at_home.union(_search(stored, further_blocks(stored, reach, at_home, k), k))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

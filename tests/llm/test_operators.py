@@ -275,6 +275,28 @@ def test_neighbours_recall(spark):
     ]
 
 
+def test_queries_go_only_to_blocks_that_can_hold_a_neighbour(spark):
+    """Vectors in 64 clusters: with four times the blocks, a query visits few more of them."""
+    draw = np.random.default_rng(2)
+    centres = draw.normal(size=(64, 16)) * 4
+    centres /= np.linalg.norm(centres, axis=1)[:, None]
+    vectors = np.repeat(centres, 100, axis=0) + draw.normal(size=(6400, 16)) * 0.01
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    table = spark.createDataFrame([*enumerate(vectors.tolist())], "vec_id bigint, embedding array<double>")
+    table = table.withColumn("is_query", F.col("vec_id") % 40 == 0)
+    visits = []
+    for block in (800, 200):
+        stored, reach = neighbours.divided(table, 6400, block)
+        stored = stored.cache()
+        found = neighbours._search(stored, stored.filter("is_query"), 5)
+        visits.append((stored.select("block").distinct().count(), neighbours.further_blocks(stored, reach, found, 5).count()))
+        assert visits[-1][1] < 0.5 * 160 * visits[-1][0]
+    assert visits[1][0] >= 3 * visits[0][0] and visits[1][1] < 2 * max(visits[0][1], 160)
+    found = neighbours.nearest_neighbours(table.drop("is_query"), F.col("vec_id") % 40 == 0, k=5, block=200).collect()
+    best = {i: set(np.argsort(-(vectors @ vectors[i]), kind="stable")[:6].tolist()) - {i} for i in range(0, 6400, 40)}
+    assert len(found) == 5 * 160 and sum(row.vec_id in best[row.query_id] for row in found) >= 0.9 * len(found)
+
+
 def test_toxicity_learns_pairs(spark, nothing):
     """Made-up labels: only "rude" next to "group" is toxic, either word alone is not."""
     draw = random.Random(6)
