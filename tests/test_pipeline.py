@@ -187,3 +187,12 @@ def test_metric_and_skew_plans_have_no_cross_joins(spark):
     for df in plans:
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_fit_reads_kept_vectors(spark, monkeypatch):
+    """MLlib passes over its input several times; the feature rows are turned into vectors once."""
+    rows = spark.createDataFrame([(1, 0, 2.0), (2, 1, None)], "SK_ID_CURR bigint, TARGET int, amount double")
+    monkeypatch.setattr(model.GBTClassifier, "fit", lambda self, training: (training, training.storageLevel))
+    training, level = model.fit_classifier(rows)
+    assert level.useMemory and level.useDisk
+    assert not training.storageLevel.useMemory  # released after the fit
